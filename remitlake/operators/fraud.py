@@ -191,3 +191,50 @@ def alert_concentration(fact: DataFrame, customers: DataFrame, residency: str =
         .withColumn("alert_share",
                     F.when(F.col("total_alerts") > 0, safe_ratio(F.col("top_alerts"), F.col("total_alerts"))))
     )
+
+
+TOP_PRIORITY = "🎯 TOP 20% (High Priority)"
+LOWER_PRIORITY = "Lower Priority"
+
+
+def fraud_pareto(fact: DataFrame, customers: DataFrame, top: int = 100) -> DataFrame:
+    """Current customers ranked by alerts with shares, cumulative share and intervention priority.
+
+    A customer's cumulative count is the sum of alerts over customers with at least as many alerts
+    (ties share it). That depends only on the alert count, so it is taken from a histogram with one
+    row per distinct count; the top `top` customers are ranked on their own and joined to it. No
+    window ever spans all customers.
+    """
+    current = customers.where(F.col("valid_to").isNull()).select("customer_sk", "cpf_token",
+                                                                 "current_residency_cd")
+    per_customer = fact.groupBy("customer_sk").agg(
+        F.count(F.lit(1)).alias("total_tx"),
+        count_alerts().alias("fraud_alerts"),
+        F.sum("amount_eur").cast("decimal(25,2)").alias("lifetime_volume_eur"))
+    kept = per_customer.where(F.col("fraud_alerts") > 0).join(current, "customer_sk")
+    hist = kept.groupBy("fraud_alerts").agg(F.count(F.lit(1)).alias("_c"))
+    everything = Window.partitionBy(F.lit(0))
+    running = everything.orderBy(F.desc("fraud_alerts")).rowsBetween(Window.unboundedPreceding,
+                                                                     Window.currentRow)
+    weight = F.col("fraud_alerts") * F.col("_c")
+    hist = (hist.withColumn("_cum", F.sum(weight).over(running))
+            .withColumn("_T", F.sum(weight).over(everything))
+            .withColumn("_N", F.sum("_c").over(everything))
+            .select("fraud_alerts", "_cum", "_T", "_N"))
+    leaders = kept.orderBy(F.desc("fraud_alerts"), F.asc("customer_sk")).limit(top)
+    ranked = leaders.withColumn(
+        "customer_rank",
+        F.row_number().over(everything.orderBy(F.desc("fraud_alerts"), F.asc("customer_sk"))).cast("int"))
+    # The ranked side holds at most `top` rows, so it is the side that is broadcast.
+    out = F.broadcast(ranked).join(hist, "fraud_alerts")
+    value_per_alert = F.round(F.col("lifetime_volume_eur") / F.col("fraud_alerts"), 2).cast("double")
+    return out.select(
+        "customer_rank", "cpf_token", "current_residency_cd", "total_tx", "fraud_alerts",
+        "lifetime_volume_eur",
+        ratio_half_up(F.col("fraud_alerts"), F.col("_T"), 2, 100).alias("pct_of_total_alerts"),
+        ratio_half_up(F.col("_cum"), F.col("_T"), 2, 100).alias("cumulative_pct"),
+        ratio_half_up(F.col("customer_rank"), F.col("_N"), 1, 100).alias("customer_percentile"),
+        value_per_alert.alias("eur_value_per_alert"),
+        F.when(F.col("_cum") * 10 <= F.col("_T") * 8, F.lit(TOP_PRIORITY)).otherwise(F.lit(LOWER_PRIORITY))
+        .alias("intervention_priority"),
+    ).orderBy("customer_rank")
