@@ -251,3 +251,19 @@ def customer_id_of(payload: Column) -> Column:
     doc = F.when(F.coalesce(_get(wrapped, "$[1]", "string") == digest, F.lit(False)), F.try_parse_json(text))
     cid = _get(doc, "$.customerId", "variant")
     return F.when(_is_object(doc) & (F.schema_of_variant(cid) == "STRING"), _get(cid, "$", "string"))
+
+
+def split_outputs(routed_df: DataFrame, salt: str, redact_pii: bool = False) -> DataFrame:
+    """Both outputs from one projection: `output` is 'profile' or 'dead_letter', and exactly one of
+    the `profile` and `dead_letter` structs is set per message. Writing this frame partitioned by
+    `output` stores both tables from a single parse of each message."""
+    ok = F.col("error").isNull()
+    raw = F.when(F.col("error_code") != "processing_error", F.col("_text"))
+    if redact_pii:
+        raw = redact(raw)
+    dead = F.struct(F.col("error"), F.col("error_code"), raw.alias("raw_data"),
+                    F.current_timestamp().alias("timestamp"))
+    return routed_df.select(
+        F.when(ok, F.lit("profile")).otherwise(F.lit("dead_letter")).alias("output"),
+        F.when(ok, F.struct(*refined_columns(salt))).alias("profile"),
+        F.when(~ok, dead).alias("dead_letter"))

@@ -25,18 +25,26 @@ def kept_profiles(spark: SparkSession, base_dir: str, salt: str = TEST_SALT,
     return kyc.refine(_routed(spark, base_dir), salt, keep=keep)
 
 
+def write_profile_outputs(spark: SparkSession, routed: DataFrame, salt: str, out: str) -> tuple[DataFrame, DataFrame]:
+    """Write refined profiles and dead letters from one pass; return both tables read back."""
+    write_snapshot(kyc.split_outputs(routed, salt), f"{out}/_split", partition_by=["output"])
+    split = spark.read.parquet(f"{out}/_split")
+    profiles = split.where(F.col("output") == "profile").select("profile.*")
+    dead = split.where(F.col("output") == "dead_letter").select("dead_letter.*")
+    return profiles, dead
+
+
 def kyc_batch_refine(spark: SparkSession, base_dir: str, salt: str = TEST_SALT,
                      out_dir: str | None = None) -> DataFrame:
     """Refine the whole message table at once; write profile and dead-letter snapshots.
 
-    The routed messages are written once (the written table cuts the lineage), and both outputs are
-    complementary filters of it, so every message lands in exactly one of them.
+    Each message is parsed once; both outputs are written from the same projection, so every
+    message lands in exactly one of them.
     """
     out = out_dir or work_dir(spark, "kyc-batch")
-    routed = _routed(spark, base_dir)
-    refined = kyc.refine(routed, salt)
-    write_snapshot(kyc.dead_letters(routed), f"{out}/kyc_profiles_errors")
-    return write_and_read(spark, refined, f"{out}/kyc_profiles")
+    profiles, dead = write_profile_outputs(spark, _routed(spark, base_dir), salt, out)
+    write_snapshot(dead, f"{out}/kyc_profiles_errors")
+    return write_and_read(spark, profiles, f"{out}/kyc_profiles")
 
 
 def kyc_dead_letters(spark: SparkSession, base_dir: str) -> DataFrame:
