@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.config import work_dir
 from remitlake.plans.kyc import TEST_SALT
-from remitlake.sources.feeds import FACT_COLUMNS
+from remitlake.sources.feeds import FACT_COLUMNS, FACT_SCHEMA
 from remitlake.sources.tables import FACT, FEED, PROFILE_MESSAGES, Tables
 from remitlake.streaming.alert_stream import start_alert_stream
 from remitlake.streaming.feed_stream import start_feed_stream
@@ -33,7 +33,7 @@ def remit_feed_stream_load(spark: SparkSession, base_dir: str, out_dir: str | No
     t = Tables(spark, base_dir)
     start_feed_stream(spark, base_dir, t.customers, t.tax_rates, out, f"{out}/_checkpoint",
                       file_name=f"{FEED}.parquet", trigger=None)
-    return spark.read.parquet(f"{out}/remit_fact").select(*FACT_COLUMNS)
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/remit_fact").select(*FACT_COLUMNS)
 
 
 def stream_high_risk_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
