@@ -174,8 +174,11 @@ def route(df: DataFrame) -> DataFrame:
     """Validate, then send passing messages with a null customerId to the dead letters as well."""
     checked = validate(df)
     null_id = F.col("error").isNull() & _value_text(_get(F.col("_doc"), "$.customerId", "variant")).isNull()
-    return (checked.withColumn("error", F.when(null_id, F.lit("Null customerId")).otherwise(F.col("error")))
-            .withColumn("error_code", F.when(null_id, F.lit("null_customer_id")).otherwise(F.col("error_code"))))
+    return (checked.withColumn("_null_id", null_id)
+            .withColumn("error", F.when(F.col("_null_id"), F.lit("Null customerId")).otherwise(F.col("error")))
+            .withColumn("error_code", F.when(F.col("_null_id"), F.lit("null_customer_id"))
+                        .otherwise(F.col("error_code")))
+            .drop("_null_id"))
 
 
 def _token(value: Column, salt: str) -> Column:

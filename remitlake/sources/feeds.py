@@ -6,12 +6,30 @@ file cannot change column types. The same schemas drive the streaming readers.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 from remitlake.config import prepare
 
-FEED_SCHEMA = StructType.fromDDL(
+_SIMPLE = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+           "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp": T.TimestampType(),
+           "date": T.DateType(), "binary": T.BinaryType()}
+
+
+def schema(ddl: str) -> T.StructType:
+    """A StructType from 'name type, ...' with simple types and decimal(p,s); no session needed."""
+    fields = []
+    for part in re.split(r",\s*(?![0-9])", ddl.strip()):
+        name, type_text = part.split()
+        m = re.fullmatch(r"decimal\((\d+),(\d+)\)", type_text)
+        dtype = T.DecimalType(int(m.group(1)), int(m.group(2))) if m else _SIMPLE[type_text]
+        fields.append(T.StructField(name, dtype, True))
+    return T.StructType(fields)
+
+
+FEED_SCHEMA = schema(
     "transaction_id string, customer_id string, event_time timestamp, arrival_time timestamp, "
     "amount_eur decimal(15,2), amount_brl decimal(15,2), fx_rate decimal(10,6), "
     "tax_withheld_eur decimal(15,2), tax_withheld_brl decimal(15,2), origin_country string, "
@@ -19,14 +37,14 @@ FEED_SCHEMA = StructType.fromDDL(
     "fraud_reason string, processing_latency_ms bigint, kyc_verified boolean, pci_compliant boolean, "
     "memo string, source_system string")
 
-RATE_UPDATE_SCHEMA = StructType.fromDDL(
+RATE_UPDATE_SCHEMA = schema(
     "update_id bigint, country_cd string, tax_year int, rate_pct decimal(5,4), effective_date date, "
     "published_at timestamp, source_format string, source_file string")
 
-PROFILE_MESSAGE_SCHEMA = StructType.fromDDL(
+PROFILE_MESSAGE_SCHEMA = schema(
     "msg_id bigint, publish_time timestamp, channel string, payload binary")
 
-FACT_SCHEMA = StructType.fromDDL(
+FACT_SCHEMA = schema(
     "transaction_sk bigint, customer_sk bigint, date_sk bigint, tax_period_sk bigint, residency_sk bigint, "
     "transaction_id string, remit_reference string, amount_eur decimal(15,2), amount_brl decimal(15,2), "
     "fx_rate decimal(10,6), tax_withheld_eur decimal(15,2), tax_withheld_brl decimal(15,2), "
@@ -39,11 +57,11 @@ FACT_SCHEMA = StructType.fromDDL(
 FACT_COLUMNS = [f.name for f in FACT_SCHEMA.fields]
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+def read_feed(spark: SparkSession, path: str, feed_schema: T.StructType, fmt: str = "parquet",
               row_tag: str | None = None) -> DataFrame:
     """Read a feed in `fmt` (parquet, json, csv or xml) with a declared schema."""
     prepare(spark)
-    reader = spark.read.schema(schema)
+    reader = spark.read.schema(feed_schema)
     if fmt == "csv":
         reader = reader.option("header", "true").option("mode", "PERMISSIVE")
     elif fmt == "xml":
