@@ -51,6 +51,15 @@ def day_bounds(d: date) -> tuple[datetime, datetime]:
     return start, start + timedelta(days=1)
 
 
+def checkpointed(df):
+    """`df.checkpoint()` into the session's checkpoint folder (registered first when only set as a conf)."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        work_dir(spark, "checkpoint")
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables, under the session's checkpoint folder.
 

@@ -22,6 +22,19 @@ def erase_subjects(customers: DataFrame, requests: DataFrame, key: str = "custom
     return customers.join(named, key, "left_anti").select(*customers.columns)
 
 
+def named_ids(requests: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Distinct customer ids named by a request and known to the dimension."""
+    known = customers.select(key).distinct()
+    asked = requests.select(normalise_id(F.col(key)).alias(key)).where(F.col(key).isNotNull()).distinct()
+    return asked.join(known, key, "left_semi")
+
+
+def erase_by_id(df: DataFrame, ids: DataFrame, id_expr, key: str = "customer_id") -> DataFrame:
+    """Rows of `df` whose customer id (computed by `id_expr`) is not among `ids`."""
+    tagged = df.withColumn("_erase_id", id_expr)
+    return tagged.join(ids.withColumnRenamed(key, "_erase_id"), "_erase_id", "left_anti").drop("_erase_id")
+
+
 def unmatched_requests(requests: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Requests that name no known customer, for the erasure report."""
     known = customers.select(F.col(key).alias("_k")).distinct()

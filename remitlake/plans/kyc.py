@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlake.config import work_dir
+from remitlake.config import checkpointed, work_dir
 from remitlake.functions.columns import safe_ratio
 from remitlake.operators import kyc
 from remitlake.sources.archive import archive_batch, read_archive
@@ -16,7 +16,9 @@ TEST_SALT = "fixture-salt"
 
 
 def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return kyc.routed(Tables(spark, base_dir).messages)
+    """Routed messages with the lineage cut: each message is parsed and validated once, however many
+    filters and projections read the result."""
+    return checkpointed(kyc.routed(Tables(spark, base_dir).messages))
 
 
 def kept_profiles(spark: SparkSession, base_dir: str, salt: str = TEST_SALT,

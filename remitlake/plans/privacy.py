@@ -45,16 +45,29 @@ def entitled_rows(spark: SparkSession, base_dir: str, principal: str = "analyst-
     return privacy.entitled_rows(t.customers, t.access_grants, principal, "residency_cd", as_of)
 
 
-def subject_erasure(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Erase the named customers: write a new customer snapshot and the unmatched-request report.
+def subject_erasure(spark: SparkSession, base_dir: str, salt: str = "fixture-salt",
+                    out_dir: str | None = None) -> DataFrame:
+    """Erase the named customers from every store and return the new customer dimension.
 
-    Refined profiles, dead letters and raw archives written by the profile jobs are erased by
-    `remitlake.plans.kyc.erase_from_profile_stores`, which takes the same requests.
+    Writes new snapshots of the customer dimension, the refined profiles, the dead letters and the
+    raw message archive without the named customers, plus the requests that matched nobody. Dead
+    letters and archived messages are matched on the customerId inside their raw JSON.
     """
+    from remitlake.operators import kyc
     t = Tables(spark, base_dir)
     out = out_dir or work_dir(spark, "erasure")
-    kept = privacy.erase_subjects(t.customers, t.erasure_requests)
+    ids = privacy.named_ids(t.erasure_requests, t.customers)
     write_snapshot(privacy.unmatched_requests(t.erasure_requests, t.customers), f"{out}/unmatched_requests")
+    routed = kyc.routed(t.messages)
+    profiles = kyc.refine(routed, salt)
+    write_snapshot(privacy.erase_by_id(profiles, ids, F.col("customer_id")), f"{out}/kyc_profiles")
+    dead = kyc.dead_letters(routed)
+    raw_id = kyc.customer_id_of(F.col("raw_data").cast("binary"))
+    write_snapshot(privacy.erase_by_id(dead, ids, raw_id), f"{out}/kyc_profiles_errors")
+    archive = t.messages.withColumn("arrival_date", F.to_date("publish_time"))
+    write_snapshot(privacy.erase_by_id(archive, ids, kyc.customer_id_of(F.col("payload"))),
+                   f"{out}/raw_messages", partition_by=["arrival_date"])
+    kept = privacy.erase_subjects(t.customers, t.erasure_requests)
     return write_and_read(spark, kept, f"{out}/customer_versions")
 
 
