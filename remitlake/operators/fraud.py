@@ -29,34 +29,55 @@ def _today(fact: DataFrame, as_of: datetime | None) -> DataFrame:
 
 def corridor_fraud_trend(fact: DataFrame, as_of: datetime | None = None, days_back: int = 30,
                          min_transactions: int = 10) -> DataFrame:
-    """Daily fraud, volume, latency and KYC metrics per origin/destination pair, for the dashboard."""
+    """Daily fraud, volume, latency and KYC metrics per origin/destination pair, for the dashboard.
+
+    Two-level aggregation instead of a distinct count: rows are first combined per (day, corridor,
+    customer) with partial aggregation inside each task, then per (day, corridor), where the number
+    of distinct customers is simply the number of first-level rows. Means are carried as exact
+    decimal sums and counts through both levels.
+    """
     alert = is_alert("fraud_score")
-    total = F.count(F.lit(1))
-    grouped = (
+    score = F.col("fraud_score")
+    finite = ~F.isnan(score) & (F.abs(score) < F.lit(1e18))
+    keys = ["transaction_date", "origin_country", "destination_country"]
+    first = (
         _since(fact, as_of, days_back)
         .withColumn("transaction_date", F.to_date("ingestion_timestamp"))
-        .groupBy("transaction_date", "origin_country", "destination_country")
-        .agg(
-            total.alias("total_transactions"),
-            F.count_distinct("customer_sk").alias("unique_customers"),
-            F.count_if(alert).alias("high_risk_count"),
-            F.sum("amount_eur").cast("decimal(25,2)").alias("total_volume_eur"),
-            F.coalesce(F.sum(F.when(alert, F.col("amount_eur"))), F.lit(0))
-            .cast("decimal(25,2)").alias("flagged_volume_eur"),
-            mean_half_up("fraud_score", 3).alias("avg_fraud_score"),
-            mean_half_up(F.col("processing_latency_ms").cast("double"), 0).alias("avg_latency_ms"),
-            F.count_if(F.col("kyc_verified")).alias("_kyc"),
-        )
-        .where(F.col("total_transactions") >= min_transactions)
+        .groupBy(*keys, "customer_sk")
+        .agg(F.count(F.lit(1)).alias("n"),
+             F.count_if(alert).alias("h"),
+             F.sum("amount_eur").alias("vol"),
+             F.sum(F.when(alert, F.col("amount_eur"))).alias("fvol"),
+             F.sum(F.when(finite, score).try_cast("decimal(38,18)")).alias("s_dec"),
+             F.count(F.when(finite, score)).alias("n_fin"),
+             F.count_if(score.isNotNull() & ~finite).alias("n_special"),
+             F.sum(score).alias("s_dbl"), F.count(score).alias("n_score"),
+             F.sum("processing_latency_ms").alias("s_lat"), F.count("processing_latency_ms").alias("n_lat"),
+             F.count_if(F.col("kyc_verified")).alias("kyc"))
     )
-    return grouped.select(
-        "transaction_date", "origin_country", "destination_country",
-        "total_transactions", "unique_customers", "high_risk_count",
+    second = first.groupBy(*keys).agg(
+        F.sum("n").alias("total_transactions"),
+        F.count(F.lit(1)).alias("unique_customers"),
+        F.sum("h").alias("high_risk_count"),
+        F.sum("vol").cast("decimal(25,2)").alias("total_volume_eur"),
+        F.coalesce(F.sum("fvol"), F.lit(0)).cast("decimal(25,2)").alias("flagged_volume_eur"),
+        F.sum("s_dec").alias("s_dec"), F.sum("n_fin").alias("n_fin"), F.sum("n_special").alias("n_special"),
+        F.sum("s_dbl").alias("s_dbl"), F.sum("n_score").alias("n_score"),
+        F.sum("s_lat").alias("s_lat"), F.sum("n_lat").alias("n_lat"), F.sum("kyc").alias("kyc"),
+    ).where(F.col("total_transactions") >= min_transactions)
+    mean_score = F.when(F.col("n_special") > 0, F.round(F.col("s_dbl") / F.col("n_score"), 3)).otherwise(
+        F.round(F.try_divide(F.col("s_dec"), F.col("n_fin")), 3).cast("double"))
+    mean_latency = F.round(F.try_divide(F.col("s_lat").cast("decimal(38,0)"), F.col("n_lat")), 0).cast("double")
+    return second.select(
+        *keys,
+        F.col("total_transactions").cast("long").alias("total_transactions"),
+        F.col("unique_customers").cast("long").alias("unique_customers"),
+        F.col("high_risk_count").cast("long").alias("high_risk_count"),
         ratio_half_up(F.col("high_risk_count"), F.col("total_transactions"), 2, 100).alias("fraud_rate_pct"),
         "total_volume_eur", "flagged_volume_eur",
-        "avg_fraud_score",
-        "avg_latency_ms",
-        ratio_half_up(F.col("_kyc"), F.col("total_transactions"), 2, 100).alias("kyc_verified_pct"),
+        mean_score.alias("avg_fraud_score"),
+        mean_latency.alias("avg_latency_ms"),
+        ratio_half_up(F.col("kyc"), F.col("total_transactions"), 2, 100).alias("kyc_verified_pct"),
     ).orderBy(F.desc("transaction_date"), F.desc("fraud_rate_pct"))
 
 
