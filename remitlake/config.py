@@ -1,4 +1,4 @@
-"""Session settings, the reference instant and the working folder of a run."""
+"""Session settings, the default evaluation instant and the working folder of a run."""
 
 from __future__ import annotations
 

@@ -12,7 +12,8 @@ from remitlake.sources.archive import archive_batch, read_archive
 from remitlake.sources.snapshots import write_and_read, write_snapshot
 from remitlake.sources.tables import Tables
 
-TEST_SALT = "fixture-salt"
+# Salt of the bundled example tables. Production callers pass their own secret salt.
+EXAMPLE_SALT = "fixture-salt"
 
 
 def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def _routed(spark: SparkSession, base_dir: str) -> DataFrame:
     return checkpointed(kyc.routed(Tables(spark, base_dir).messages))
 
 
-def kept_profiles(spark: SparkSession, base_dir: str, salt: str = TEST_SALT,
+def kept_profiles(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT,
                   keep: tuple[str, ...] = ("msg_id", "publish_time", "channel")) -> DataFrame:
     """Refined profiles with their message id, publish time and channel."""
     return kyc.refine(_routed(spark, base_dir), salt, keep=keep)
@@ -36,7 +37,7 @@ def write_profile_outputs(spark: SparkSession, routed: DataFrame, salt: str, out
     return profiles, dead
 
 
-def kyc_batch_refine(spark: SparkSession, base_dir: str, salt: str = TEST_SALT,
+def kyc_batch_refine(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT,
                      out_dir: str | None = None) -> DataFrame:
     """Refine the whole message table at once; write profile and dead-letter snapshots.
 
@@ -61,12 +62,12 @@ def kyc_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     return kyc.validate(kyc.parse_payload(Tables(spark, base_dir).messages)).select("msg_id", "error")
 
 
-def kyc_completeness_six(spark: SparkSession, base_dir: str, salt: str = TEST_SALT) -> DataFrame:
+def kyc_completeness_six(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     refined = kyc.refine(_routed(spark, base_dir), salt, keep=("msg_id",), denominator=6)
     return refined.select("msg_id", "customer_id", "dq_completeness_score")
 
 
-def pii_tokenize(spark: SparkSession, base_dir: str, salt: str = TEST_SALT) -> DataFrame:
+def pii_tokenize(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """One row per identifier of each kept profile: position, type and salted token."""
     refined = kyc.refine(_routed(spark, base_dir), salt, keep=("msg_id",))
     return refined.select("msg_id", "customer_id", F.posexplode("identifiers").alias("position", "_id")).select(
@@ -83,7 +84,7 @@ def kyc_validity_daily(spark: SparkSession, base_dir: str) -> DataFrame:
         .withColumn("meets_target", F.col("validity") > F.lit(0.995))
 
 
-def new_profiles_by_channel(spark: SparkSession, base_dir: str, salt: str = TEST_SALT) -> DataFrame:
+def new_profiles_by_channel(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """New customers (absent from the dimension) counted once, in the channel of their first profile."""
     t = Tables(spark, base_dir)
     kept = kept_profiles(spark, base_dir, salt).select("customer_id", "publish_time", "msg_id", "channel")

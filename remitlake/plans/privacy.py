@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from remitlake.config import work_dir
 from remitlake.operators import privacy
+from remitlake.plans.kyc import EXAMPLE_SALT
 from remitlake.sources.snapshots import write_and_read, write_snapshot
 from remitlake.sources.tables import Tables
 
@@ -45,7 +46,7 @@ def entitled_rows(spark: SparkSession, base_dir: str, principal: str = "analyst-
     return privacy.entitled_rows(t.customers, t.access_grants, principal, "residency_cd", as_of)
 
 
-def subject_erasure(spark: SparkSession, base_dir: str, salt: str = "fixture-salt",
+def subject_erasure(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT,
                     out_dir: str | None = None) -> DataFrame:
     """Erase the named customers from every store and return the new customer dimension.
 

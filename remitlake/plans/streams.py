@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlake.config import work_dir
-from remitlake.plans.kyc import TEST_SALT
+from remitlake.plans.kyc import EXAMPLE_SALT
 from remitlake.sources.feeds import FACT_COLUMNS, FACT_SCHEMA
 from remitlake.sources.tables import FACT, FEED, PROFILE_MESSAGES, Tables
 from remitlake.streaming.alert_stream import start_alert_stream
@@ -20,7 +20,7 @@ from remitlake.streaming.fraud_rate_stream import flush_pending, read_windows, s
 from remitlake.streaming.kyc_stream import start_kyc_stream
 
 
-def kyc_stream_ingest(spark: SparkSession, base_dir: str, salt: str = TEST_SALT,
+def kyc_stream_ingest(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT,
                       out_dir: str | None = None) -> DataFrame:
     out = out_dir or work_dir(spark, "kyc-stream")
     start_kyc_stream(spark, base_dir, f"{out}/kyc_profiles", f"{out}/_checkpoint", salt,
