@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 from remitlake.llm.words import LOWER, distinct, mix
 
 Q = 8
@@ -167,7 +167,7 @@ def contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 def _finder(held, id_col: str):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = Passages([i for i, _ in held.value], [letters(t) for _, t in held.value])
-        for batch in batches:
+        for batch in sliced(batches):
             hits = [(row, *hit) for row, text in enumerate(batch["__text"]) for hit in passages.search(letters(text.as_py()))]
             row, item, start, end, edits = zip(*hits) if hits else [()] * 5
             yield pa.RecordBatch.from_arrays([

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.config import work_dir
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 
 # Kinds in order of report, their patterns, the group that holds the value, and its least length.
 KINDS = [
@@ -186,7 +186,7 @@ def find_secrets(df: DataFrame, formats: dict[str, Automaton], id_col: str = "do
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             spans = [[dict(zip(("start", "end", "kind"), s)) for s in scan(t.as_py() or "", formats)] for t in batch[1]]
             yield pa.RecordBatch.from_arrays([batch[0], pa.array(spans, kind)], [id_col, "secrets"])
 
@@ -207,7 +207,7 @@ def redact(df: DataFrame, formats: dict[str, Automaton], text_col: str = "text",
         return "".join([*parts, text[at:]]) if parts else text
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = pa.array([clean(t.as_py()) for t in batch[place]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:place], texts, *batch.columns[place + 1:]], batch.schema.names)
 

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.config import work_dir
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 from remitlake.llm.words import LOWER
 
 LEXICON = 200_000  # words that every task holds
@@ -208,7 +208,7 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, kinds, logs, widths = lexicon.value
-        for batch in batches:
+        for batch in sliced(batches):
             facts, codes, rare = [], [], []
             for text in batch["text"]:
                 found = tokens(text.as_py())

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 
 # Elements without text of their own, or whose text isn't part of an article.
 SKIPPED = set("""head title nav header footer aside form script style noscript template svg math canvas
@@ -126,7 +126,7 @@ def extract_text(df: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), h
     are ignored.
     """
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             texts = pa.array([main_text(h.as_py()) for h in batch["__html"]], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], texts], [*id_cols, "text"])
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 from remitlake.llm.words import distinct, mix
 
 SIZE = 512
@@ -123,7 +123,7 @@ def identify(df: DataFrame, learned: dict[str, np.ndarray], id_col: str = "doc_i
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         profiler = Profiler(size)
-        for batch in batches:
+        for batch in sliced(batches):
             names, scores = [], []
             for text in batch["__text"]:
                 vector = profiler.profile(text.as_py()) if langs else None

@@ -3,8 +3,9 @@
 A document is the set of its distinct five-word shingles. Equal sets are merged first, so thousands of
 copies count as one. SuperMinHash signatures are cut into bands, and documents that agree on a band
 share a bucket. Links are confirmed on the full sets, in two steps that avoid listing all pairs of a
-large bucket: first every member is compared with the bucket's first one; then only buckets whose
-members aren't connected yet are compared throughout, in blocks of bounded size.
+large bucket: first every member is compared with the bucket's first one; then buckets whose members
+aren't connected yet are compared throughout, small ones pair by pair and large ones in blocks of
+bounded size. Texts are known by the number of the first row that has them.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ from hashlib import blake2b
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.config import work_dir
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 from remitlake.llm.words import mix, shingle_hashes
 
 WIDTH = 5
 SLOTS, ROWS = 128, 4  # 32 bands of 4: a pair at 0.75 is missed with a chance of 5 in a million
 PIECE = 1 << 14  # shingles whose ranks are drawn together
 _TOP, _TOP24, _LOW = np.uint64(40), np.uint64(24), np.uint64(0xFFFFFFFF)
-BLOCK = 1024  # members of a bucket that are compared in one task
+FEW = 32  # members of a bucket up to which its pairs are listed
+BLOCK = 1024  # members of a larger bucket that are compared in one task
 
 
 def signature(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -68,7 +70,7 @@ def _key(elements: np.ndarray) -> bytes:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         sets = [shingle_hashes(t.as_py(), WIDTH) for t in batch["text"]]
         bands = [_bands(s) if len(s) else None for s in sets]
         yield pa.RecordBatch.from_arrays([
@@ -78,7 +80,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in sliced(batches):
         sets = [shingle_hashes(t.as_py(), WIDTH) for t in batch["text"]]
         yield pa.RecordBatch.from_arrays([pa.array([_key(s) for s in sets], pa.binary()),
                                           pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["key", "items"])
@@ -102,38 +104,32 @@ def roots(pairs: np.ndarray, n: int) -> np.ndarray:
 def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The links of each batch, reduced to one link from each node to its class's first."""
     for batch in batches:
-        both = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-        names, codes = both.dictionary.to_pylist(), both.indices.to_numpy()
-        rank = np.argsort(np.argsort(np.array(names, object)))
-        top = roots(rank[codes].reshape(2, -1).T, len(names))
-        ordered = sorted(names)
-        found = [(ordered[i], ordered[r]) for i, r in enumerate(top.tolist()) if i != r]
-        if found:
-            a, b = zip(*found)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.binary()), pa.array(b, pa.binary())], ["a", "b"])
+        names, codes = np.unique(np.concatenate([batch["a"].to_numpy(), batch["b"].to_numpy()]), return_inverse=True)
+        top = names[roots(codes.reshape(2, -1).T, len(names))]
+        yield pa.RecordBatch.from_arrays([pa.array(names[top != names]), pa.array(top[top != names])], ["a", "b"])
 
 
 def components(links: DataFrame, folder: str) -> DataFrame:
-    """`key` and `root`, the smallest key reachable, for every key with a link (columns `a` and `b`).
+    """`node` and `root`, the smallest node reachable, for every node with a link (columns `a` and `b`).
 
-    Union-find first reduces each partition's links to a forest. Then every key takes the smallest
+    Union-find first reduces each partition's links to a forest. Then every node takes the smallest
     root among its neighbours and its root's root, until nothing changes; the steps needed grow with
     the logarithm of the longest path. Each step is written to `folder`.
     """
     spark = links.sparkSession
-    links.mapInArrow(_forest, "a binary, b binary").distinct().write.parquet(f"{folder}/forest")
+    links.mapInArrow(_forest, "a long, b long").distinct().write.parquet(f"{folder}/forest")
     forest = spark.read.parquet(f"{folder}/forest")
     edges = forest.unionByName(forest.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    now = edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("key"), F.least("a", "b").alias("root"))
+    now = edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("root"))
     step, changed = 0, 1
     while changed:
         now.write.parquet(f"{folder}/roots-{step}")
         held = spark.read.parquet(f"{folder}/roots-{step}")
-        near = edges.join(held, edges.b == held.key).groupBy("a").agg(F.min("root").alias("near"))
-        jump = held.select(F.col("key").alias("over"), F.col("root").alias("beyond"))
-        now = (held.join(near, held.key == near.a).withColumn("next", F.least("root", "near"))
+        near = edges.join(held, edges.b == held.node).groupBy("a").agg(F.min("root").alias("near"))
+        jump = held.select(F.col("node").alias("over"), F.col("root").alias("beyond"))
+        now = (held.join(near, held.node == near.a).withColumn("next", F.least("root", "near"))
                .join(jump, F.col("next") == F.col("over"))
-               .select("key", F.least("next", "beyond").alias("root"), F.col("root").alias("was")))
+               .select("node", F.least("next", "beyond").alias("root"), F.col("root").alias("was")))
         changed = now.where("root < was").limit(1).count()
         now, step = now.drop("was"), step + 1
     return held
@@ -142,8 +138,8 @@ def components(links: DataFrame, folder: str) -> DataFrame:
 def _linked(least: float):
     """Compare two blocks of a bucket and return the links that connect members not connected yet."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("key")
-        keys, sizes = rows["key"].to_numpy(), np.array([len(x) for x in rows["items"]])
+        rows = rows.drop_duplicates("node")
+        keys, sizes = rows["node"].to_numpy(), np.array([len(x) for x in rows["items"]])
         items = np.concatenate(rows["items"].to_numpy())
         order = np.argsort(items, kind="stable")
         owner = np.repeat(np.arange(len(keys)), sizes)
@@ -183,41 +179,55 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sketches = spark.read.parquet(f"{folder}/sketches")
 
     first = F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"]
-    texts = sketches.where("key IS NOT NULL").groupBy("key").agg(first.alias("row"))
-    members = (sketches.join(texts, ["row", "key"], "left_semi").select("key", "id", F.explode("bands").alias("bucket")))
-    shared = members.groupBy("bucket").agg(F.min("key").alias("head"), F.max("key").alias("last")).where("head < last")
-    members.join(shared.select("bucket", "head"), "bucket").write.parquet(f"{folder}/buckets")
+    sketches.where("key IS NOT NULL").groupBy("key").agg(first.alias("node")).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    members = (sketches.join(texts, F.col("row") == F.col("node"), "left_semi")
+               .select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")))
+    shared = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("last"), F.count("*").alias("size"))
+    members.join(shared.where("head.node < last").drop("last"), "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
-    wanted = buckets.select("id", "key").distinct()
+    wanted = sketches.join(buckets.select("node").distinct(), F.col("row") == F.col("node")).select("id", "key", "node")
     (df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-     .join(wanted.select(F.col("id").alias("of")).distinct(), F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
+     .join(wanted.select(F.col("id").alias("of")), F.col("id").eqNullSafe(F.col("of")), "left_semi").select("text")
      .mapInArrow(_sets, "key binary, items array<long>")
-     .join(wanted.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).write.parquet(f"{folder}/sets"))
+     .join(wanted.select("key", "node"), "key").dropDuplicates(["node"]).select("node", "items").write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
-    common = F.size(F.array_intersect("items", "others"))
-    heads = sets.select(F.col("key").alias("head"), F.col("items").alias("others"))
-    (buckets.where("key <> head").select("key", "head").distinct().join(sets, "key").join(heads, "head")
-     .where(common >= similarity * (F.size("items") + F.size("others") - common))
-     .select(F.col("key").alias("a"), F.col("head").alias("b")).write.parquet(f"{folder}/links"))
-    links = spark.read.parquet(f"{folder}/links")
-    joined = components(links, f"{folder}/first")
-
-    known = buckets.join(joined, "key", "left").select("bucket", "key", F.coalesce("root", "key").alias("root"))
-    apart = (known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
-             .where("low < high").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
-    mine = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rest = (known.join(apart, "bucket").withColumn("mine", mine).withColumn("other", other)
-            .select("key", "root", "bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j"))
-            .join(sets, "key").groupBy("bucket", "i", "j").applyInPandas(_linked(similarity), "a binary, b binary"))
-    rest.write.parquet(f"{folder}/more-links")
-    everything = components(links.unionByName(spark.read.parquet(f"{folder}/more-links")), f"{folder}/second")
-
-    placed = sketches.select("row", "id", "n_shingles", "key").join(everything, "key", "left")
-    group = F.coalesce("root", "key", F.col("row").cast("string").cast("binary"))
-    placed = placed.select("row", "id", "n_shingles", group.alias("group"))
+    def alike(n: Column, m: Column) -> Column:
+        """Sizes that allow the similarity at all."""
+        return F.least(n, m) >= similarity * F.greatest(n, m)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Those pairs `a`, `b` whose full sets are similar enough."""
+        common = F.size(F.array_intersect("items", "others"))
+        return (pairs.distinct().join(sets.select(F.col("node").alias("a"), "items"), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("items").alias("others")), "b")
+                .where(common >= similarity * (F.size("items") + F.size("others") - common)).select("a", "b"))
+
+    to_head = buckets.where((F.col("node") > F.col("head.node")) & alike(F.col("n"), F.col("head.n")))
+    confirmed(to_head.select(F.col("node").alias("a"), F.col("head.node").alias("b"))).write.parquet(f"{folder}/links/part=1")
+    joined = components(spark.read.parquet(f"{folder}/links/part=1"), f"{folder}/first")
+
+    known = buckets.join(joined, "node", "left").select("bucket", "size", "node", "n", F.coalesce("root", "node").alias("root"))
+    apart = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    known.join(apart, "bucket").write.parquet(f"{folder}/apart")
+    rest = spark.read.parquet(f"{folder}/apart")
+    few = rest.where(F.col("size") <= FEW)
+    one, two = (few.select("bucket", *[F.col(c).alias(c + x) for c in ("node", "n", "root")]) for x in "12")
+    confirmed(one.join(two, "bucket").where((F.col("node1") < F.col("node2")) & (F.col("root1") != F.col("root2")) & alike(F.col("n1"), F.col("n2")))
+              .select(F.col("node1").alias("a"), F.col("node2").alias("b"))).write.parquet(f"{folder}/links/part=2")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    many = (rest.where(F.col("size") > FEW).withColumn("mine", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+            .select("node", "root", "bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))
+    (many.join(sets, "node").groupBy("bucket", "i", "j").applyInPandas(_linked(similarity), "a long, b long")
+     .write.parquet(f"{folder}/links/part=3"))
+    everything = components(spark.read.parquet(f"{folder}/links"), f"{folder}/second").withColumnRenamed("node", "of")
+
+    placed = (sketches.select("row", "id", "n_shingles", "key").join(texts, "key", "left")
+              .join(everything, F.col("node") == F.col("of"), "left")
+              .select("row", "id", "n_shingles", F.coalesce("root", "node", "row").alias("group")))
     firsts = placed.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first"))
     return placed.join(firsts, "group").select(
         F.col("id").alias(id_col), "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))

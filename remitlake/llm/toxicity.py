@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from remitlake.llm.schemas import extended
+from remitlake.llm.schemas import extended, sliced
 from remitlake.llm.words import ALPHANUMERIC, distinct, mix, word_hashes
 
 BITS = 20
@@ -56,7 +56,7 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
     scored whole. Without labelled rows all weights are zero.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [features(t.as_py()) for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array([r if len(r) <= 3 * LONGEST else None for r in rows], pa.list_(pa.int32()))],
                                              ["label", "features"])
@@ -100,7 +100,7 @@ def score(df: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col:
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = held.value
-        for batch in batches:
+        for batch in sliced(batches):
             sums = np.array([float(w[features(t.as_py())].sum(dtype=np.float64)) + float(w[-1]) for t in batch["__text"]])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(1 / (1 + np.exp(-np.clip(sums, -35, 35))))],
                                              [*batch.schema.names[:-1], "score"])

@@ -46,6 +46,7 @@ def test_equals_all_pairs(documents):
 
 def test_large_buckets_are_compared_in_blocks(documents, monkeypatch):
     monkeypatch.setattr(near_dups, "BLOCK", 8)
+    monkeypatch.setattr(near_dups, "FEW", 3)
     base = prose(150, 2)
     check(documents, [(i, edited(base, 18 + i % 40, i)) for i in range(90)])
 
