@@ -172,6 +172,20 @@ def count_words(texts: DataFrame, text_col: str) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("count")))
 
 
+def _frequent(words: DataFrame) -> list:
+    """The most frequent words, LEXICON at most: all those above the level of frequency that fits."""
+    level = F.floor(16 * F.log2("count"))
+    short = words.where(F.length("word") <= LONGEST)
+    held, least = 0, None
+    for at, n in sorted(short.groupBy(level).count().collect(), reverse=True):
+        held += n
+        if held > LEXICON:
+            break
+        least = at
+    found = short.where(level >= least).collect() if least is not None else []
+    return sorted(found, key=lambda r: (-r["count"], bytes(r["word"])))
+
+
 def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
                 states: int = 8, passes: int = 4) -> DataFrame:
     """Train on the rows that aren't held out and score all rows.
@@ -190,7 +204,7 @@ def score_texts(df: DataFrame, held_out: Column, id_col: str = "doc_id", text_co
     ends = texts.where(~F.col("held_out")).count()
     n, v = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     n, v = n + ends, v + (ends > 0)
-    top = words.where(F.length("word") <= LONGEST).orderBy(F.desc("count"), "word").limit(LEXICON).collect()
+    top = _frequent(words)
     class_counts, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
     for c, total, kind in words.groupBy(_class(F.col("word"))).agg(F.sum("count"), F.count("*")).collect():
         class_counts[c], kinds[c] = total, kind
