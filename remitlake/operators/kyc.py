@@ -115,14 +115,11 @@ def validate(df: DataFrame) -> DataFrame:
     top = F.schema_of_variant(doc)
     is_obj, is_arr, is_str = top.startswith("OBJECT"), top.startswith("ARRAY"), top == "STRING"
     top_str = _get(doc, "$", "string")
-    top_arr = _get(doc, "$", "array<variant>")
 
     def present(key: str) -> Column:
         in_obj = _get(doc, f"$.{key}", "variant").isNotNull()
         in_str = F.coalesce(top_str.contains(key), F.lit(False))
-        in_arr = F.coalesce(F.exists(top_arr, lambda x: (F.schema_of_variant(x) == "STRING")
-                                     & (_get(x, "$", "string") == key)), F.lit(False))
-        return F.when(is_obj, in_obj).when(is_str, in_str).when(is_arr, in_arr).otherwise(F.lit(False))
+        return F.when(is_obj, in_obj).when(is_str, in_str).otherwise(F.lit(False))
 
     missing = F.lit(None).cast("string")
     for key in reversed(REQUIRED_FIELDS):
