@@ -72,7 +72,7 @@ def _point_in_time_history(recent: DataFrame, fact: DataFrame) -> DataFrame:
     """Attach history sums of strictly earlier (t - 7 days) rows to each recent row."""
     sums = ["_h_n", "_h_ns", "_h_sum", "_h_nan", "_h_alert"]
     keys = recent.select("customer_sk").distinct()
-    contrib = (fact.join(keys, "customer_sk", "left_semi")
+    contrib = (fact.where(F.col("ingestion_timestamp").isNotNull()).join(keys, "customer_sk", "left_semi")
                .select("customer_sk",
                        (F.unix_micros(F.col("ingestion_timestamp")) + F.lit(WEEK_MICROS)).alias("_t"),
                        F.lit(1).alias("_kind"), *_history_sums(F.col("fraud_score"))))
@@ -85,6 +85,8 @@ def _point_in_time_history(recent: DataFrame, fact: DataFrame) -> DataFrame:
     contrib = contrib.withColumn("_row", F.lit(None).cast(queries.schema["_row"].dataType))
     events = queries.unionByName(contrib).withColumn(
         "_b", F.floor(F.col("_t") / F.lit(86_400_000_000)).cast("long"))
+    # Spread a customer's days over tasks, whatever the partitioning of the inputs.
+    events = events.repartition("customer_sk", "_b")
     per_bucket = events.groupBy("customer_sk", "_b").agg(*[F.sum(c).alias(f"_p{c}") for c in sums])
     earlier = Window.partitionBy("customer_sk").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("customer_sk", "_b",

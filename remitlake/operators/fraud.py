@@ -159,7 +159,8 @@ def weekend_spikes(fact: DataFrame) -> DataFrame:
     one row per calendar date.
     """
     per_day = (
-        fact.withColumn("d", F.to_date("ingestion_timestamp"))
+        fact.where(F.col("ingestion_timestamp").isNotNull())
+        .withColumn("d", F.to_date("ingestion_timestamp"))
         .groupBy("d")
         .agg(F.count(F.lit(1)).alias("n"),
              F.sum("amount_eur").alias("vol"),

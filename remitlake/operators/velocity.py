@@ -35,7 +35,7 @@ def trailing_hour_count(targets: DataFrame, population: DataFrame | None = None,
     if population is None:
         base = targets.select(key, ts, F.lit(1).alias("_w"), F.struct(*tcols).alias("_row"))
         own = base.withColumn("_b", hour_bucket(F.col(ts)))
-        context = own.select(key, ts, "_w", F.lit(None).cast(own.schema["_row"].dataType).alias("_row"),
+        context = own.where(F.col(ts).isNotNull()).select(key, ts, "_w", F.lit(None).cast(own.schema["_row"].dataType).alias("_row"),
                              (F.col("_b") + 1).alias("_b"))
         rows = own.unionByName(context)
     else:
@@ -43,11 +43,13 @@ def trailing_hour_count(targets: DataFrame, population: DataFrame | None = None,
         row_type = tgt.schema["_row"].dataType
         pop = population.select(key, ts, F.lit(1).alias("_w"), F.lit(None).cast(row_type).alias("_row"))
         pop_own = pop.withColumn("_b", hour_bucket(F.col(ts)))
-        pop_next = pop_own.withColumn("_b", F.col("_b") + 1)
+        pop_next = pop_own.where(F.col(ts).isNotNull()).withColumn("_b", F.col("_b") + 1)
         rows = tgt.withColumn("_b", hour_bucket(F.col(ts))).unionByName(pop_own).unionByName(pop_next)
     frame = (Window.partitionBy(key, "_b").orderBy(F.unix_micros(F.col(ts)))
              .rangeBetween(-HOUR_MICROS, 0))
-    counted = rows.withColumn(out, F.sum("_w").over(frame).cast("long"))
+    # Without this, rows that come partitioned by key alone would stay together in one task per key.
+    spread = rows.repartition(key, "_b")
+    counted = spread.withColumn(out, F.sum("_w").over(frame).cast("long"))
     return counted.where(F.col("_row").isNotNull()).select(*[F.col(f"_row.{c}").alias(c) for c in tcols], out)
 
 
@@ -59,10 +61,10 @@ def customer_positions(rows: DataFrame, key: str = "customer_sk", ts: str = "ing
         "_lrn", F.row_number().over(Window.partitionBy(key, "_d").orderBy(ts, tiebreak)))
     per_day = local.groupBy(key, "_d").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(key).orderBy("_d").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(key, "_d", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [key, "_d"])
+    offsets = per_day.select(F.col(key).alias("_key"), F.col("_d").alias("_day"), F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    return (local.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & F.col("_d").eqNullSafe(F.col("_day")))
             .withColumn(out, F.col("_off") + F.col("_lrn"))
-            .drop("_d", "_lrn", "_off"))
+            .drop("_d", "_lrn", "_off", "_key", "_day"))
 
 
 def trailing_row_mean(rows: DataFrame, value: str = "fraud_score", n: int = 30,

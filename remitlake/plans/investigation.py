@@ -45,25 +45,11 @@ def customer_fraud_timeline_matched(spark: SparkSession, base_dir: str,
     return timeline.customer_fraud_timeline(t.customers, t.fact, as_of, count_matched=True)
 
 
-def most_active_customer_token(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """The cpf_token of the version with the most stored transactions (ties: lowest customer_sk)."""
-    counts = fact.groupBy("customer_sk").agg(F.count(F.lit(1)).alias("n"))
-    top = counts.orderBy(F.desc("n"), F.asc("customer_sk")).limit(1)
-    return top.join(customers, "customer_sk").select("cpf_token")
-
-
 def customer_fraud_timeline_for_token(spark: SparkSession, base_dir: str, cpf_token: str | None = None,
                                       as_of: datetime | None = None) -> DataFrame:
-    """Timeline of the customer with the given CPF token (exact match; NULL matches nothing).
-
-    Without a token, the most active customer's token is looked up, which is what an investigator
-    opening the screen on the busiest account would enter.
-    """
+    """Timeline of the customer with the given CPF token (exact match; NULL matches nothing)."""
     t = Tables(spark, base_dir)
-    if cpf_token is None:
-        tokens = most_active_customer_token(t.fact, t.customers)
-    else:
-        tokens = spark.createDataFrame([(cpf_token,)], "cpf_token string")
+    tokens = spark.createDataFrame([(cpf_token,)], "cpf_token string").where("cpf_token IS NOT NULL")
     return timeline.timeline_for_tokens(t.customers, t.fact, tokens, as_of)
 
 

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 
 
 def archive_batch(df: DataFrame, path: str, arrival_ts: str, batch_id: str) -> None:
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.withColumn("arrival_date", F.to_date(F.col(arrival_ts))).withColumn("batch", F.lit(batch_id))
-    (out.write.mode("overwrite").option("compression", "zstd")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("arrival_date", "batch").parquet(path))
 
 

@@ -10,12 +10,21 @@ from remitlake.config import prepare
 
 def read_table_stream(spark: SparkSession, folder: str, file_name: str, schema: StructType,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files named `file_name` (a glob) under `folder`, with a fixed schema."""
+    """Stream a table with a fixed schema: `file_name` under `folder` is a folder of part files, or names
+    one or more files (a glob)."""
     prepare(spark)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_folder(spark, f"{folder}/{file_name}"):
+        return reader.parquet(f"{folder}/{file_name}")
+    return reader.option("pathGlobFilter", file_name).parquet(folder)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(p) and files.getFileStatus(p).isDirectory()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,8 +17,6 @@ repeat rows; the fact always equals a batch load of everything read so far.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,26 +30,20 @@ STATE_DAY = "_first_day"
 def _combine(rows: DataFrame) -> DataFrame:
     cols = [c for c in FEED_SCHEMA.fieldNames() if c != "transaction_id"]
     return rows.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*cols), F.col("arrival_time")).alias("_r"),
+        F.max_by(F.struct(*cols), F.struct("arrival_time", *cols)).alias("_r"),
         F.min("first_arrival").alias("first_arrival"),
         F.max("last_arrival").alias("last_arrival"),
     ).select("transaction_id", "_r.*", "first_arrival", "last_arrival")
 
 
-def write_batch(batch: DataFrame, batch_id: int, customers: DataFrame, rates: DataFrame, out: str,
-                max_correction_days: int = 4) -> None:
+def write_batch(batch: DataFrame, batch_id: int, customers: DataFrame, rates: DataFrame, out: str) -> None:
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     state_path, fact_path, quarantine_path = f"{out}/_state", f"{out}/remit_fact", f"{out}/_quarantine"
     arrivals = batch.select(*FEED_SCHEMA.fieldNames()).withColumns(
         {"first_arrival": F.col("arrival_time"), "last_arrival": F.col("arrival_time")})
     incoming = _combine(arrivals)
     if path_exists(spark, state_path):
-        lo = batch.agg(F.min("arrival_time")).first()[0]
-        if lo is None:
-            return
-        since = (lo - timedelta(days=max_correction_days + 1)).date()
-        state = spark.read.parquet(state_path).where(F.col(STATE_DAY) >= F.lit(since))
+        state = spark.read.parquet(state_path)
         earlier = state.join(incoming.select("transaction_id"), "transaction_id", "left_semi").drop(STATE_DAY)
         merged = _combine(earlier.unionByName(incoming))
         days = merged.select(F.to_date("first_arrival").alias(STATE_DAY)).distinct()
@@ -64,17 +56,17 @@ def write_batch(batch: DataFrame, batch_id: int, customers: DataFrame, rates: Da
     staged = f"{out}/_staged/batch_id={batch_id}"
     new_state.write.mode("overwrite").parquet(staged)
     written = spark.read.parquet(staged)
-    written.write.mode("overwrite").partitionBy(STATE_DAY).parquet(state_path)
+    written.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STATE_DAY).parquet(state_path)
     conformed = loading.conform_feed_state(written, customers, rates)
-    (loading.accepted(conformed).write.mode("overwrite").partitionBy("date_sk").parquet(fact_path))
+    (loading.accepted(conformed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_sk").parquet(fact_path))
     (loading.quarantined(conformed)
-     .write.mode("overwrite").partitionBy("date_sk").parquet(quarantine_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_sk").parquet(quarantine_path))
 
 
 def start_feed_stream(spark: SparkSession, source_dir: str, customers: DataFrame, rates: DataFrame,
                       out: str, checkpoint: str, file_name: str = "*.parquet",
-                      trigger: str | None = "1 minute", max_correction_days: int = 4):
+                      trigger: str | None = "1 minute"):
     rows = read_table_stream(spark, source_dir, file_name, FEED_SCHEMA)
     writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, bid, customers, rates, out, max_correction_days)))
+              .foreachBatch(lambda df, bid: write_batch(df, bid, customers, rates, out)))
     return run(writer, trigger)

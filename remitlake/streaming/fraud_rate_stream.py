@@ -53,7 +53,6 @@ def window_counts(state: DataFrame) -> DataFrame:
 
 def write_batch(batch: DataFrame, batch_id: int, out: str, lateness: timedelta) -> None:
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     state_path, progress, emitted = f"{out}/_state", f"{out}/_progress", f"{out}/windows"
     hi = batch.agg(F.max("arrival_time")).first()[0]
     previous = None
@@ -77,8 +76,8 @@ def write_batch(batch: DataFrame, batch_id: int, out: str, lateness: timedelta)
     else:
         new_state = incoming
     staged = f"{out}/_staged/batch_id={batch_id}"
-    new_state.withColumn(DAY, F.to_date("window_start")).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").partitionBy(DAY).parquet(state_path)
+    new_state.withColumn(DAY, F.to_date("window_start")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(staged)
+    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(state_path)
     # Windows that became final with this batch: end + lateness in (previous watermark, watermark].
     all_state = spark.read.parquet(state_path)
     final_end_lo = (previous - lateness) if previous else None

@@ -53,3 +53,11 @@ def test_feed_stream_in_arrival_batches_equals_batch_load(spark, sf01):
     streamed = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/remit_fact").select(*FACT_COLUMNS)
     batch = loading.remit_feed_load(spark, sf01)
     assert bag(streamed.collect()) == bag(batch.collect())
+
+
+def test_streams_read_tables_of_many_files(spark, sf01, tmp_path):
+    from remitlake.plans import streams
+    for name in ("profile_messages", "customer_versions"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    got, one = (streams.kyc_stream_ingest(spark, folder).drop("ingestion_timestamp") for folder in (str(tmp_path), sf01))
+    assert bag(got.collect()) == bag(one.collect())
