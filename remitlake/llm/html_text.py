@@ -41,7 +41,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether its text is skipped
+        self.open: list[tuple[str, bool, str]] = []  # tag, whether its text is skipped, and its label in paths
         self.text: list[str] = []
         self.blocks: list[tuple[tuple[str, ...], str]] = []
 
@@ -54,11 +54,12 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             self._close_implied(tag)
-        inside_article = any(t in ("article", "main") for t, _ in self.open)
+        inside_article = any(t in ("article", "main") for t, *_ in self.open)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         skipped = (tag in SKIPPED and not (tag == "header" and inside_article)) or (
             tag not in ("html", "body", "article", "main") and bool(OTHER.search(names)))
-        self.open.append((tag, skipped or bool(self.open and self.open[-1][1])))
+        label = f"{tag} {names}".strip() if tag in SECTIONS else tag
+        self.open.append((tag, skipped or bool(self.open and self.open[-1][1]), label))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -88,14 +89,17 @@ class _Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(t for t, _ in self.open if t not in INLINE), text))
+            self.blocks.append((tuple(label for t, _, label in self.open if t not in INLINE), text))
         self.text = []
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty when there is none."""
-    parser = _Blocks()
-    parser.feed(html or "")
+    parser, html = _Blocks(), html or ""
+    last = html.rfind("<")
+    if last >= 0 and ">" not in html[last:] and html[last + 1: last + 2].strip(" \t\n0123456789="):
+        html = html[:last]  # the page was cut inside a tag
+    parser.feed(html)
     parser.close()
     parser.end_block()
     chars, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -103,7 +107,7 @@ def main_text(html: str | None) -> str:
         chars[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         count[path] += 1
-    section = {p: p[: max((i + 1 for i, t in enumerate(p) if t in SECTIONS), default=0)] for p in count}
+    section = {p: p[: max((i + 1 for i, t in enumerate(p) if t.split()[0] in SECTIONS), default=0)] for p in count}
     within = defaultdict(list)
     for path, top in section.items():
         within[top].append(path)
@@ -113,7 +117,7 @@ def main_text(html: str | None) -> str:
         near = within[section[path]]
         return (total[path] / count[path] + sum(total[p] for p in near) / sum(count[p] for p in near)) / 2
 
-    value = {p: smooth(chars, p) * (1 + smooth(marks, p)) * (4 if {"article", "main"} & set(p) else 1) for p in count}
+    value = {p: smooth(chars, p) * (1 + smooth(marks, p)) * (4 if any(t.split()[0] in ("article", "main") for t in p) else 1) for p in count}
     # Lengths multiply with punctuation, so the share is taken of the root.
     best = max(value.values(), default=0) ** 0.5
     return "\n\n".join(text for path, text in parser.blocks if value[path] ** 0.5 >= LEAST * best)
