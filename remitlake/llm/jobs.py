@@ -86,7 +86,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, documents: DataFrame, folder: str):
     """Weights learned from the labelled documents outside the held-out fifth."""
     labels = read_table(spark, folder, "labels").where(~fold(5, 0)).select("doc_id", "toxic")
-    return toxicity.learn(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.learn(documents, labels)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,11 +49,13 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, passes: int = 4, alpha: floa
     return weights(slice(None)).astype(np.float32)
 
 
-def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample: int = SAMPLE) -> np.ndarray:
-    """Fit on at most `sample` rows with a label and a text, those with the smallest text hashes.
+def learn(texts: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+          sample: int = SAMPLE) -> np.ndarray:
+    """Fit on the texts of at most `sample` labels of 0 or 1, those with the smallest id hashes.
 
-    Texts of more than LONGEST words aren't fitted on, which bounds what the sample holds; all texts are
-    scored whole. Without labelled rows all weights are zero.
+    The sample is drawn from the labels alone and is small enough to send to every task, so the texts
+    needn't be shuffled. Texts of more than LONGEST words aren't fitted on, which bounds what the sample
+    holds; all texts are scored whole. Without labelled texts all weights are zero.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
@@ -61,11 +63,10 @@ def learn(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array([r if len(r) <= 3 * LONGEST else None for r in rows], pa.list_(pa.int32()))],
                                              ["label", "features"])
 
-    text = F.col(text_col).cast("binary")
-    chosen = (labelled.select(text.alias("text"), F.col(label_col).cast("double").alias("label"))
-              .where("text IS NOT NULL AND label IN (0, 1)").withColumn("nth", F.xxhash64("text")))
-    last = chosen.select("nth").orderBy("nth").limit(sample).agg(F.max("nth")).first()[0]
-    rows = (chosen.where(F.col("nth") <= (last if last is not None else 0)).select("text", "label")
+    chosen = (labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label")).where("label IN (0, 1)")
+              .orderBy(F.xxhash64("id"), "id", "label").limit(sample))
+    rows = (texts.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text")).where("text IS NOT NULL")
+            .join(F.broadcast(chosen), "id").select("text", "label")
             .mapInArrow(number, "label double, features array<int>").where("features IS NOT NULL")
             .groupBy("features").agg(F.avg("label").alias("label")))
     fitted = rows.coalesce(1).mapInArrow(_fitted, "weight int, value float").collect()
