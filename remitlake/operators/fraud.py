@@ -260,3 +260,13 @@ def fraud_pareto(fact: DataFrame, customers: DataFrame, top: int = 100) -> DataF
         F.when(F.col("_cum") * 10 <= F.col("_T") * 8, F.lit(TOP_PRIORITY)).otherwise(F.lit(LOWER_PRIORITY))
         .alias("intervention_priority"),
     ).orderBy("customer_rank")
+
+
+def daily_corridor_summary(fact: DataFrame) -> DataFrame:
+    """Counts, alerts and sums per stored day, origin and destination; rows stored twice count twice."""
+    return fact.groupBy("date_sk", "origin_country", "destination_country").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_distinct("customer_sk").alias("unique_customers"),
+        count_alerts().alias("alerts"),
+        F.sum("amount_eur").cast("decimal(25,2)").alias("volume_eur"),
+        F.sum("tax_withheld_eur").cast("decimal(25,2)").alias("tax_withheld_eur"))

@@ -8,7 +8,7 @@ country and year, so it is broadcast; the customer join is left to adaptive exec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.functions.columns import safe_ratio
@@ -65,3 +65,29 @@ def tax_leakage_share(fact: DataFrame, rates: DataFrame) -> DataFrame:
         "leakage_pct",
         F.when(F.col("total_amount_eur") != 0,
                safe_ratio(F.col("withheld_minus_expected"), F.col("total_amount_eur"))))
+
+
+def customer_tax_statement(fact: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per customer, fiscal year and taxing country: amounts, tax withheld, tax due and the balance.
+
+    Rows stored twice count once. Sums per customer version and tax period meet the dimensions, so a
+    customer with many transactions is one row by then.
+    """
+    partial = (fact.select("transaction_sk", "customer_sk", "tax_period_sk", "amount_eur", "tax_withheld_eur",
+                           fiscal_year_of_date_sk(F.col("date_sk")).alias("fiscal_year"))
+               .dropDuplicates(["transaction_sk"])
+               .groupBy("customer_sk", "tax_period_sk", "fiscal_year")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("amount_eur").alias("amount"),
+                    F.sum("tax_withheld_eur").alias("withheld")))
+    rate = F.broadcast(rates.select("tax_period_sk", "rate_pct", F.col("country_cd").alias("tax_country")))
+    per_country = (partial.join(rate, "tax_period_sk")
+                   .join(customers.select("customer_sk", "customer_id"), "customer_sk")
+                   .groupBy("customer_id", "fiscal_year", "tax_country").agg(
+                       F.sum("n").alias("transactions"),
+                       F.sum("amount").cast("decimal(25,2)").alias("amount_eur"),
+                       F.coalesce(F.sum("withheld"), F.lit(0)).cast("decimal(25,2)").alias("tax_withheld_eur"),
+                       F.sum(F.col("amount") * F.col("rate_pct")).cast("decimal(31,6)").alias("expected_tax_eur")))
+    year = Window.partitionBy("customer_id", "fiscal_year")
+    return (per_country
+            .withColumn("balance_eur", (F.col("expected_tax_eur") - F.col("tax_withheld_eur")).cast("decimal(32,6)"))
+            .withColumn("dual_taxed", F.count(F.lit(1)).over(year) > 1))

@@ -72,6 +72,11 @@ def tax_leakage_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return tax.tax_leakage_share(t.fact, t.tax_rates)
 
 
+def customer_tax_statement(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return tax.customer_tax_statement(t.fact, t.customers, t.tax_rates)
+
+
 def date_dimension(spark: SparkSession, base_dir: str, fiscal_start_month: int = 1) -> DataFrame:
     return dimensions.date_dimension(Tables(spark, base_dir).fact, fiscal_start_month)
 

@@ -20,6 +20,8 @@ PROFILE_MESSAGES = "profile_messages"
 FEED = "remit_feed"
 ERASURE_REQUESTS = "erasure_requests"
 ACCESS_GRANTS = "access_grants"
+REMIT_FILES = "remit_files"
+RATE_FILES = "rate_files"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -72,3 +74,11 @@ class Tables:
     @property
     def access_grants(self) -> DataFrame:
         return self[ACCESS_GRANTS]
+
+    @property
+    def remit_files(self) -> DataFrame:
+        return self[REMIT_FILES]
+
+    @property
+    def rate_files(self) -> DataFrame:
+        return self[RATE_FILES]

@@ -3,9 +3,10 @@ from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
-from remitlake.plans import fraud_reports, investigation, kyc, loading, model, operations, privacy, streams
+from remitlake.plans import (deliveries, fraud_reports, investigation, kyc, loading, model, operations,
+                             privacy, streams)
 
-PLAN_MODULES = [fraud_reports, investigation, kyc, loading, model, operations, privacy, streams]
+PLAN_MODULES = [deliveries, fraud_reports, investigation, kyc, loading, model, operations, privacy, streams]
 
 
 def plan(name: str):
