@@ -14,9 +14,9 @@ from remitlake.config import work_dir
 from remitlake.plans.kyc import EXAMPLE_SALT
 from remitlake.sources.feeds import FACT_COLUMNS, FACT_SCHEMA
 from remitlake.sources.tables import FACT, FEED, PROFILE_MESSAGES, Tables
-from remitlake.streaming.alert_stream import start_alert_stream
+from remitlake.streaming.alert_stream import read_alerts, start_alert_stream
 from remitlake.streaming.feed_stream import start_feed_stream
-from remitlake.streaming.fraud_rate_stream import flush_pending, read_windows, start_fraud_rate_stream
+from remitlake.streaming.fraud_rate_stream import end_input, read_windows, start_fraud_rate_stream
 from remitlake.streaming.kyc_stream import start_kyc_stream
 
 
@@ -41,13 +41,17 @@ def stream_high_risk_alerts(spark: SparkSession, base_dir: str, out_dir: str | N
     t = Tables(spark, base_dir)
     start_alert_stream(spark, base_dir, t.customers, f"{out}/stored", f"{out}/alerts",
                        f"{out}/_checkpoint", file_name=f"{FACT}.parquet", trigger=None)
-    return spark.read.parquet(f"{out}/alerts").drop("batch_id")
+    return read_alerts(spark, f"{out}/alerts")
 
 
 def stream_fraud_rate(spark: SparkSession, base_dir: str, allowed_lateness: timedelta = timedelta(hours=1),
                       out_dir: str | None = None) -> DataFrame:
     out = out_dir or work_dir(spark, "fraud-rate-stream")
-    start_fraud_rate_stream(spark, base_dir, out, f"{out}/_checkpoint", allowed_lateness,
-                            file_name=f"{FEED}.parquet", trigger=None)
-    flush_pending(spark, out, allowed_lateness)
+    def read_available() -> None:
+        start_fraud_rate_stream(spark, base_dir, out, f"{out}/_checkpoint", allowed_lateness,
+                                file_name=f"{FEED}.parquet", trigger=None)
+
+    read_available()
+    end_input(spark, out)
+    read_available()
     return read_windows(spark, out)

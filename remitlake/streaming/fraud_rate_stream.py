@@ -4,112 +4,92 @@ A row belongs to the 5-minute window of its event_time (aligned to midnight UTC)
 arrives after that window's end plus `allowed_lateness`; late rows are ignored. Per transaction the
 non-late copy with the latest arrival counts, in its own window.
 
-Progress is measured by arrival time, the order the feed is read in: once the latest arrival seen is
-past a window's end plus the lateness bound, no further row can count in that window, so it is final
-and emitted exactly once. State is one row per transaction (latest non-late copy), partitioned by
-window day; each micro-batch rewrites only the days it touches. `flush_pending` emits the windows
-still open when a bounded input has been read completely.
+The watermark follows arrival_time, the order in which the feed is read. State holds one small row per
+transaction of a window that is still open. Once the watermark passes a window's end plus the lateness
+bound, the state of all its transactions times out in the same micro-batch, which counts and emits the
+window. A transaction whose correction moves it to another window leaves the first one only while that
+one is open.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.functions.columns import is_alert
-from remitlake.sources.feeds import FEED_SCHEMA
+from remitlake.config import prepare
+from remitlake.functions.columns import is_alert, ts_lit
+from remitlake.sources.feeds import FEED_SCHEMA, schema
 from remitlake.streaming.common import path_exists, read_table_stream, run
 
-WINDOW = timedelta(minutes=5)
 WINDOW_MICROS = 300_000_000
-DAY = "_window_day"
-
-
-def _on_time(rows: DataFrame, lateness: timedelta) -> DataFrame:
-    start_us = F.floor(F.unix_micros("event_time") / WINDOW_MICROS) * WINDOW_MICROS
-    start = F.timestamp_micros(start_us.cast("long"))
-    late_us = int(lateness.total_seconds() * 1_000_000)
-    limit_us = start_us + WINDOW_MICROS + late_us
-    return (rows.where(F.unix_micros("arrival_time") <= limit_us)
-            .select("transaction_id", "arrival_time", start.alias("window_start"),
-                    is_alert("fraud_score").alias("alert")))
-
-
-def _latest(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("transaction_id").agg(
-        F.max_by(F.struct("arrival_time", "window_start", "alert"), F.col("arrival_time")).alias("_r")
-    ).select("transaction_id", "_r.*")
-
-
-def window_counts(state: DataFrame) -> DataFrame:
-    return (state.groupBy("window_start")
+WINDOWS_SCHEMA = schema("window_start timestamp, window_end timestamp, transactions bigint, alerts bigint, fraud_rate double")
+
+# Arrival time of the row that marks the end of the input: it moves the watermark past every window.
+END_OF_INPUT = datetime(9000, 1, 1, tzinfo=timezone.utc)
+
+
+def on_time(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """Rows that arrived in time, with their window and arrival in microseconds."""
+    start = (F.floor(F.unix_micros("event_time") / WINDOW_MICROS) * WINDOW_MICROS).cast("long")
+    due = start + WINDOW_MICROS + lateness // timedelta(microseconds=1)
+    return (rows.where((F.unix_micros("arrival_time") <= due) & (F.col("arrival_time") < ts_lit(END_OF_INPUT)))
+            .select("transaction_id", "arrival_time", F.unix_micros("arrival_time").alias("arrival"),
+                    start.alias("window"), due.alias("due"), is_alert("fraud_score").alias("alert")))
+
+
+def _latest_copy():
+    def latest(key, batches, state):
+        import pandas as pd
+
+        if state.hasTimedOut:
+            _, window, _, alert = state.get
+            state.remove()
+            yield pd.DataFrame({"window": [window], "alert": [alert]})
+            return
+        copies = [tuple(state.get)] if state.exists else []
+        for rows in batches:
+            copies += zip(rows["arrival"].tolist(), rows["window"].tolist(), rows["due"].tolist(), rows["alert"].tolist())
+        best = max(copies)
+        state.update(best)
+        state.setTimeoutTimestamp(max(best[2] // 1000, state.getCurrentWatermarkMs()) + 1)
+    return latest
+
+
+def window_counts(transactions: DataFrame) -> DataFrame:
+    """Counts and fraud rate per window of rows that hold one transaction each."""
+    start = F.timestamp_micros("window")
+    return (transactions.groupBy("window")
             .agg(F.count(F.lit(1)).alias("transactions"), F.count_if("alert").alias("alerts"))
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),
-                    "transactions", "alerts",
-                    (F.col("alerts") / F.col("transactions")).alias("fraud_rate")))
-
-
-def write_batch(batch: DataFrame, batch_id: int, out: str, lateness: timedelta) -> None:
-    spark = batch.sparkSession
-    state_path, progress, emitted = f"{out}/_state", f"{out}/_progress", f"{out}/windows"
-    hi = batch.agg(F.max("arrival_time")).first()[0]
-    previous = None
-    if path_exists(spark, progress):
-        previous = (spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
-                    .agg(F.max("watermark")).first()[0])
-    if hi is None:
-        return
-    watermark = max(hi, previous) if previous else hi
-    incoming = _latest(_on_time(batch, lateness))
-    if path_exists(spark, state_path):
-        lo = batch.agg(F.min("arrival_time")).first()[0]
-        since = (lo - lateness - WINDOW - timedelta(days=1)).date()
-        state = spark.read.parquet(state_path).where(F.col(DAY) >= F.lit(since))
-        earlier = state.join(incoming.select("transaction_id"), "transaction_id", "left_semi").drop(DAY)
-        merged = _latest(earlier.unionByName(incoming))
-        days = merged.select(F.to_date("window_start").alias(DAY)).distinct()
-        untouched = (state.join(days, DAY, "left_semi")
-                     .join(merged.select("transaction_id"), "transaction_id", "left_anti").drop(DAY))
-        new_state = untouched.unionByName(merged)
-    else:
-        new_state = incoming
-    staged = f"{out}/_staged/batch_id={batch_id}"
-    new_state.withColumn(DAY, F.to_date("window_start")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(state_path)
-    # Windows that became final with this batch: end + lateness in (previous watermark, watermark].
-    all_state = spark.read.parquet(state_path)
-    final_end_lo = (previous - lateness) if previous else None
-    final_end_hi = watermark - lateness
-    counts = window_counts(all_state.where(F.col(DAY) <= F.lit(final_end_hi.date())))
-    newly = counts.where(F.col("window_end") < F.lit(final_end_hi))
-    if final_end_lo is not None:
-        newly = newly.where(F.col("window_end") >= F.lit(final_end_lo))
-    newly.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
-    spark.createDataFrame([(batch_id, watermark)], "batch_id long, watermark timestamp") \
-        .write.mode("overwrite").parquet(f"{progress}/batch={batch_id}")
-
-
-def flush_pending(spark: SparkSession, out: str, lateness: timedelta) -> None:
-    """Emit the windows not yet final, once a bounded input has been read to its end."""
-    progress = spark.read.parquet(f"{out}/_progress")
-    watermark = progress.agg(F.max("watermark")).first()[0]
-    if watermark is None:
-        return
-    counts = window_counts(spark.read.parquet(f"{out}/_state"))
-    pending = counts.where(F.col("window_end") >= F.lit(watermark - lateness))
-    pending.write.mode("overwrite").parquet(f"{out}/windows/batch_id=final")
+            .select(start.alias("window_start"), (start + F.expr("INTERVAL 5 MINUTES")).alias("window_end"),
+                    "transactions", "alerts", (F.col("alerts") / F.col("transactions")).alias("fraud_rate")))
 
 
 def start_fraud_rate_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                             allowed_lateness: timedelta = timedelta(hours=1),
-                            file_name: str = "*.parquet", trigger: str | None = "1 minute"):
-    rows = read_table_stream(spark, source_dir, file_name, FEED_SCHEMA)
-    writer = (rows.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, bid, out, allowed_lateness)))
+                            file_name: str = "*.parquet", trigger: str | None = "1 minute",
+                            arrival_disorder: str = "1 minute"):
+    """Emit finished windows to `<out>/windows`. Rows may be read up to `arrival_disorder` after newer ones."""
+    prepare(spark)
+    ends = f"{out}/end_of_input"
+    if not path_exists(spark, ends):
+        spark.createDataFrame([], FEED_SCHEMA).write.parquet(ends)
+    rows = read_table_stream(spark, source_dir, file_name, FEED_SCHEMA).union(spark.readStream.schema(FEED_SCHEMA).parquet(ends))
+    finished = (on_time(rows.withWatermark("arrival_time", arrival_disorder), allowed_lateness)
+                .groupBy("transaction_id")
+                .applyInPandasWithState(_latest_copy(), "window long, alert boolean",
+                                        "arrival long, window long, due long, alert boolean", "append", "EventTimeTimeout"))
+    writer = finished.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch: window_counts(df).write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch}"))
     return run(writer, trigger)
 
 
+def end_input(spark: SparkSession, out: str) -> None:
+    """Mark the input as complete: the stream's next run emits all windows still open, and takes no more rows."""
+    end = [tuple(END_OF_INPUT if f.name in ("event_time", "arrival_time") else None for f in FEED_SCHEMA)]
+    spark.createDataFrame(end, FEED_SCHEMA).write.mode("append").parquet(f"{out}/end_of_input")
+
+
 def read_windows(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/windows").drop("batch_id")
+    return spark.read.schema(WINDOWS_SCHEMA).parquet(f"{out}/windows").select(*WINDOWS_SCHEMA.names)

@@ -61,3 +61,43 @@ def test_streams_read_tables_of_many_files(spark, sf01, tmp_path):
         spark.read.parquet(f"{sf01}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     got, one = (streams.kyc_stream_ingest(spark, folder).drop("ingestion_timestamp") for folder in (str(tmp_path), sf01))
     assert bag(got.collect()) == bag(one.collect())
+
+
+def arrival_parts(df, order, cuts):
+    """The rows of `df` in parts that follow each other in `order`."""
+    bounds = df.select(F.percentile_approx(order, cuts)).first()[0]
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        part = df if low is None else df.where(F.col(order) >= low)
+        yield part if high is None else part.where(F.col(order) < high)
+
+
+def test_fraud_rate_windows_survive_stops(spark, sf01, tmp_path):
+    from remitlake.plans import streams
+    from remitlake.streaming.fraud_rate_stream import end_input, read_windows, start_fraud_rate_stream
+    source, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+    args = (spark, source, out, f"{out}/checkpoint")
+    emitted = []
+    for part in arrival_parts(spark.read.parquet(f"{sf01}/remit_feed.parquet"), "arrival_time", [0.3, 0.7]):
+        part.write.mode("append").parquet(source)
+        start_fraud_rate_stream(*args, trigger=None)
+        emitted.append(read_windows(spark, out).count())
+    end_input(spark, out)
+    start_fraud_rate_stream(*args, trigger=None)
+    assert 0 < emitted[0] < emitted[1] < emitted[2]
+    assert bag(read_windows(spark, out).collect()) == bag(streams.stream_fraud_rate(spark, sf01).collect())
+
+
+def test_late_rows_revise_alerts(spark, sf01, tmp_path):
+    """Rows arrive in an order that has nothing to do with their times."""
+    from remitlake.plans import streams
+    from remitlake.streaming.alert_stream import read_alerts, start_alert_stream
+    source, out = f"{tmp_path}/fact", f"{tmp_path}/out"
+    fact = spark.read.parquet(f"{sf01}/remit_fact.parquet").where("ingestion_timestamp >= '2024-06-01'")
+    fact.write.parquet(f"{tmp_path}/one/remit_fact.parquet")
+    customers = spark.read.parquet(f"{sf01}/customer_versions.parquet")
+    customers.write.parquet(f"{tmp_path}/one/customer_versions.parquet")
+    for i in range(2):
+        fact.where(F.abs(F.xxhash64("transaction_id")) % 2 == i).write.mode("append").parquet(source)
+        start_alert_stream(spark, source, customers, f"{out}/stored", f"{out}/alerts", f"{out}/checkpoint", trigger=None)
+    whole = streams.stream_high_risk_alerts(spark, f"{tmp_path}/one")
+    assert bag(read_alerts(spark, f"{out}/alerts").collect()) == bag(whole.collect())
