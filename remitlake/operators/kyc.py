@@ -253,6 +253,20 @@ def customer_id_of(payload: Column) -> Column:
     return F.when(_is_object(doc) & (F.schema_of_variant(cid) == "STRING"), _get(cid, "$", "string"))
 
 
+def stated_customer_id(payload: Column) -> Column:
+    """Upper-cased customerId of a parsed message; of broken JSON, the quoted text after the first such key."""
+    broken = F.regexp_extract(payload.cast("string"), r'"customerId"\s*:\s*"([^"]*)"', 1)
+    stated = F.when(F.col("_doc").isNull(), F.nullif(broken, F.lit(""))).otherwise(
+        _value_text(_get(F.col("_doc"), "$.customerId", "variant")))
+    return F.upper(F.trim(stated))
+
+
+def identifier_tokens(salt: str) -> Column:
+    """Salted tokens of all identifiers of a parsed message, as refined profiles hold them."""
+    return F.transform(_get(F.col("_doc"), "$.identifiers", "array<variant>"),
+                       lambda x: _token(_get(x, "$.value", "variant"), salt))
+
+
 def split_outputs(routed_df: DataFrame, salt: str, redact_pii: bool = False) -> DataFrame:
     """Both outputs from one projection: `output` is 'profile' or 'dead_letter', and exactly one of
     the `profile` and `dead_letter` structs is set per message. Writing this frame partitioned by

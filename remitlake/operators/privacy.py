@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from remitlake.config import as_utc
 from remitlake.functions.columns import ts_lit
 from remitlake.functions.pii import mask_keep_last, pii_counts, redact
+from remitlake.operators import kyc
 
 
 def normalise_id(c):
@@ -29,10 +30,20 @@ def named_ids(requests: DataFrame, customers: DataFrame, key: str = "customer_id
     return asked.join(known, key, "left_semi")
 
 
-def erase_by_id(df: DataFrame, ids: DataFrame, id_expr, key: str = "customer_id") -> DataFrame:
-    """Rows of `df` whose customer id (computed by `id_expr`) is not among `ids`."""
-    tagged = df.withColumn("_erase_id", id_expr)
-    return tagged.join(ids.withColumnRenamed(key, "_erase_id"), "_erase_id", "left_anti").drop("_erase_id")
+def messages_of(parsed: DataFrame, ids: DataFrame, customers: DataFrame, salt: str) -> DataFrame:
+    """msg_id of the parsed profile messages that belong to the customers in `ids`.
+
+    A message belongs to the customer it states, readable JSON or not. One that states none belongs to the
+    customer whose CPF or PPS token one of its identifiers has.
+    """
+    stated = parsed.select("msg_id", kyc.stated_customer_id(F.col("payload")).alias("customer_id"),
+                           kyc.identifier_tokens(salt).alias("tokens"))
+    by_id = stated.join(ids, "customer_id", "left_semi").select("msg_id")
+    tokens = (customers.join(ids, "customer_id", "left_semi")
+              .select(F.explode(F.array("cpf_token", "pps_token")).alias("token")).where("token IS NOT NULL"))
+    by_token = (stated.where("customer_id IS NULL").select("msg_id", F.explode("tokens").alias("token"))
+                .join(tokens, "token", "left_semi").select("msg_id"))
+    return by_id.union(by_token).distinct()
 
 
 def unmatched_requests(requests: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:

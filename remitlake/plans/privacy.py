@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.config import work_dir
-from remitlake.operators import privacy
+from remitlake.config import checkpointed, work_dir
+from remitlake.operators import kyc, privacy
 from remitlake.plans.kyc import EXAMPLE_SALT
 from remitlake.sources.snapshots import write_and_read, write_snapshot
 from remitlake.sources.tables import Tables
@@ -46,32 +46,48 @@ def entitled_rows(spark: SparkSession, base_dir: str, principal: str = "analyst-
     return privacy.entitled_rows(t.customers, t.access_grants, principal, "residency_cd", as_of)
 
 
+def purge_profile_stores(spark: SparkSession, t: Tables, salt: str, out: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write refined profiles, dead letters and the raw message archive without the messages of erased
+    customers, and the number of rows removed from each; return the three stores."""
+    routed = checkpointed(kyc.routed(t.messages).select("msg_id", "publish_time", "payload", "_doc", "_text", "error", "error_code"))
+    ids = privacy.named_ids(t.erasure_requests, t.customers)
+    erased = write_and_read(spark, privacy.messages_of(routed, ids, t.customers, salt), f"{out}/erased_messages")
+    kept = routed.join(erased, "msg_id", "left_anti")
+    archive = t.messages.join(erased, "msg_id", "left_anti").withColumn("arrival_date", F.to_date("publish_time"))
+    store = F.when(F.col("error").isNull(), "refined_profiles").otherwise("dead_letters")
+    removed = routed.join(erased, "msg_id", "left_semi").groupBy(store.alias("store")).agg(F.count(F.lit(1)).alias("removed"))
+    total = removed.agg(F.lit("raw_archive").alias("store"), F.coalesce(F.sum("removed"), F.lit(0)).alias("removed"))
+    write_snapshot(removed.union(total), f"{out}/removed_rows")
+    return (write_and_read(spark, kyc.refine(kept, salt, keep=("msg_id",)), f"{out}/kyc_profiles"),
+            write_and_read(spark, kyc.dead_letters(kept, keep=("msg_id",)), f"{out}/kyc_profiles_errors"),
+            write_and_read(spark, archive, f"{out}/raw_messages", partition_by=["arrival_date"]))
+
+
 def subject_erasure(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT,
                     out_dir: str | None = None) -> DataFrame:
     """Erase the named customers from every store and return the new customer dimension.
 
     Writes new snapshots of the customer dimension, the refined profiles, the dead letters and the
-    raw message archive without the named customers, plus the requests that matched nobody. Dead
-    letters and archived messages are matched on the customerId inside their raw JSON.
+    raw message archive without the named customers, plus the requests that matched nobody.
     """
-    from remitlake.operators import kyc
     t = Tables(spark, base_dir)
     out = out_dir or work_dir(spark, "erasure")
-    ids = privacy.named_ids(t.erasure_requests, t.customers)
     write_snapshot(privacy.unmatched_requests(t.erasure_requests, t.customers), f"{out}/unmatched_requests")
-    routed = kyc.routed(t.messages)
-    profiles = kyc.refine(routed, salt)
-    write_snapshot(privacy.erase_by_id(profiles, ids, F.col("customer_id")), f"{out}/kyc_profiles")
-    dead = kyc.dead_letters(routed)
-    raw_id = kyc.customer_id_of(F.col("raw_data").cast("binary"))
-    write_snapshot(privacy.erase_by_id(dead, ids, raw_id), f"{out}/kyc_profiles_errors")
-    archive = t.messages.withColumn("arrival_date", F.to_date("publish_time"))
-    write_snapshot(privacy.erase_by_id(archive, ids, kyc.customer_id_of(F.col("payload"))),
-                   f"{out}/raw_messages", partition_by=["arrival_date"])
+    purge_profile_stores(spark, t, salt, out)
     kept = privacy.erase_subjects(t.customers, t.erasure_requests)
     return write_and_read(spark, kept, f"{out}/customer_versions")
 
 
+def erasure_store_purge(spark: SparkSession, base_dir: str, salt: str = EXAMPLE_SALT,
+                        out_dir: str | None = None) -> DataFrame:
+    """What remains in the profile, dead-letter and raw message stores after erasure, one row per stored row."""
+    profiles, dead, archive = purge_profile_stores(spark, Tables(spark, base_dir), salt, out_dir or work_dir(spark, "purge"))
+    rows = (profiles.select(F.lit("refined_profiles").alias("store"), "msg_id", "customer_id")
+            .unionByName(dead.select(F.lit("dead_letters").alias("store"), "msg_id", "error_code"), allowMissingColumns=True)
+            .unionByName(archive.select(F.lit("raw_archive").alias("store"), "msg_id", "payload"), allowMissingColumns=True))
+    return rows.select("store", "msg_id", "customer_id", "error_code", "payload")
+
+
 def retention_purge(spark: SparkSession, base_dir: str, as_of: datetime | None = None,
                     out_dir: str | None = None) -> DataFrame:
     """Write retention-purged snapshots of the dimension, the fact and the rates; return the dimension."""
