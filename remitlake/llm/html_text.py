@@ -2,8 +2,10 @@
 
 A page is read into text blocks, each with its path of tags from the root. Text length and punctuation
 are added up per path; both are divided by the number of blocks, smoothed over the paths of the same
-section, and multiplied. Paths that reach a share of the page's best value are content. Sections
-that name themselves as something else (menus, forms, adverts, comments) never are.
+section, and multiplied. Paths that reach a share of the page's best value are content. They choose the
+sections that are kept whole, with their short blocks: each article among them, and the section with
+most of the content. Sections that name themselves as something else (menus, forms, adverts, comments)
+never are.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ button select textarea datalist iframe object embed audio video dialog menu""".s
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small
 span strike strong sub sup time tt u var wbr""".split())
+ARTICLES = {"article", "main"}
 SECTIONS = set("html body main article section div td".split())
 # Words in an element's class, id or role that mark it as something other than the article.
 OTHER = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|respond|disqus|cookies?|consent|gdpr
@@ -93,6 +96,26 @@ class _Blocks(HTMLParser):
         self.text = []
 
 
+def _centre(content: dict[tuple[str, ...], int]) -> tuple[str, ...]:
+    """The innermost section with more than half of the content, given as characters per path.
+
+    A table cell counts as a section only when it has blocks inside, as in pages laid out by tables.
+    """
+    half, paths, depth, end = sum(content.values()) / 2, list(content), 0, 0
+    while True:
+        below = defaultdict(int)
+        for path in paths:
+            if len(path) > depth:
+                below[path[depth]] += content[path]
+        label = max(below, key=below.get, default=None)
+        if label is None or below[label] <= half:
+            return paths[0][:end] if paths else ()
+        paths, depth = [p for p in paths if p[depth: depth + 1] == (label,)], depth + 1
+        tag = label.split()[0]
+        if tag in SECTIONS and (tag != "td" or any(len(p) > depth for p in paths)):
+            end = depth
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by an empty line; empty when there is none."""
     parser, html = _Blocks(), html or ""
@@ -107,7 +130,8 @@ def main_text(html: str | None) -> str:
         chars[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         count[path] += 1
-    section = {p: p[: max((i + 1 for i, t in enumerate(p) if t.split()[0] in SECTIONS), default=0)] for p in count}
+    article = {p: next((p[: i + 1] for i, t in enumerate(p) if t.split()[0] in ARTICLES), None) for p in count}
+    section = {p: article[p] or p[: max((i + 1 for i, t in enumerate(p) if t.split()[0] in SECTIONS), default=0)] for p in count}
     within = defaultdict(list)
     for path, top in section.items():
         within[top].append(path)
@@ -117,10 +141,14 @@ def main_text(html: str | None) -> str:
         near = within[section[path]]
         return (total[path] / count[path] + sum(total[p] for p in near) / sum(count[p] for p in near)) / 2
 
-    value = {p: smooth(chars, p) * (1 + smooth(marks, p)) * (4 if any(t.split()[0] in ("article", "main") for t in p) else 1) for p in count}
+    value = {p: smooth(chars, p) * (1 + smooth(marks, p)) * (4 if article[p] else 1) for p in count}
     # Lengths multiply with punctuation, so the share is taken of the root.
     best = max(value.values(), default=0) ** 0.5
-    return "\n\n".join(text for path, text in parser.blocks if value[path] ** 0.5 >= LEAST * best)
+    content = {p: chars[p] for p in count if value[p] ** 0.5 >= LEAST * best}
+    whole = {article[p] for p in content} - {None}
+    centre = _centre(content)
+    kept = {p for p in count if p in content or article[p] in whole or p[: len(centre)] == centre}
+    return "\n\n".join(text for path, text in parser.blocks if path in kept)
 
 
 def extract_text(df: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

@@ -17,6 +17,11 @@ PAGES = [
      f"<div class=post><h2>Dawn</h2><p>{STORY}</p><ul><li>{STORY}</li></ul><div class='comments'><p>{STORY}</p></div></div>"
      f"<form><p>{STORY}</p></form><div class='ad'>{STORY}</div><div>Short tail</div></body>", ["Dawn", STORY, STORY]),
     (f"<main><p>{STORY}<!-- <p>hidden</p> --><script>var x = '<p>no</p>';</script></p><p>a&nbsp;b \n c &lt;d&gt;", [STORY, "a b c <d>"]),
+    # Short parts of an article: table cells, and sections with names of their own.
+    (f"<body><article><h1>Mail</h1><p>{STORY * 3}</p><table><tr><th>Share</th><td>42.5 %</td></tr></table><section class=note><p>Short.</p></section>"
+     f"<div class=related><p>{STORY}</p></div></article><div>Tail</div>", ["Mail", STORY * 3, "Share", "42.5 %", "Short."]),
+    (f"<body><div>Top</div><div class=post><p>{STORY * 3}</p><table><tr><td>7</td></tr></table><div id=end><p>Fin</p></div></div><div>Tail</div>",
+     [STORY * 3, "7", "Fin"]),
     ("", []), (None, []), ("<nav>Home</nav>", []), ("<p", []), (STORY, [STORY]), ("<div>" * 3000 + STORY, [STORY]),
 ]
 
