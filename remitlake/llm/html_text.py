@@ -30,7 +30,8 @@ span strike strong sub sup time tt u var wbr""".split())
 ARTICLES = {"article", "main"}
 SECTIONS = set("html body main article section div td".split())
 # Words in an element's class, id or role that mark it as something other than the article.
-OTHER = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|respond|disqus|cookies?|consent|gdpr
+# "with-sidebar" and the like describe a page's layout.
+OTHER = re.compile(r"""(?:^|\s|(?<!\bwith)(?<!\bhas)(?<!\bno)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|respond|disqus|cookies?|consent|gdpr
 |notices?|alerts?|popup|modal|overlay|sidebar|aside|complementary|widgets?|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer
 |contentinfo|social|share|sharing|newsletter|subscribe|signup|login|search|related|recommended|pagination|pager|toolbar)(?:$|[\s_-])""",
                    re.I | re.X)
@@ -40,13 +41,16 @@ LEAST = 0.2  # share of the best value that content reaches
 
 
 class _Blocks(HTMLParser):
-    """Text blocks of a page with their paths, in page order."""
+    """Text blocks of a page in page order, with their paths and how many elements around them are
+    marked as something else by name. Only an article inside such elements has blocks there.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, str]] = []  # tag, whether its text is skipped, and its label in paths
+        # Tag, why its text is skipped if it is, marked elements up to it, and its label in paths.
+        self.open: list[tuple[str, str, int, str]] = []
         self.text: list[str] = []
-        self.blocks: list[tuple[tuple[str, ...], str]] = []
+        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
 
     def handle_starttag(self, tag, attrs):
         if tag in VOID:
@@ -57,12 +61,21 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             self._close_implied(tag)
-        inside_article = any(t in ("article", "main") for t, *_ in self.open)
+        inside_article = any(t in ARTICLES for t, *_ in self.open)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        skipped = (tag in SKIPPED and not (tag == "header" and inside_article)) or (
-            tag not in ("html", "body", "article", "main") and bool(OTHER.search(names)))
+        # Within an article, headers hold its title.
+        marked = bool(OTHER.search(re.sub("header", "", names, flags=re.I) if inside_article else names))
+        _, skipped, marks, _ = self.open[-1] if self.open else ("", "", 0, "")
+        if tag in ARTICLES:
+            skipped = "" if skipped == "name" and not marked else skipped
+        elif tag == "header" and inside_article:
+            pass
+        elif tag in SKIPPED:
+            skipped = "tag"
+        elif marked and tag not in ("html", "body"):
+            skipped, marks = skipped or "name", marks + 1
         label = f"{tag} {names}".strip() if tag in SECTIONS else tag
-        self.open.append((tag, skipped or bool(self.open and self.open[-1][1]), label))
+        self.open.append((tag, skipped, marks, label))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -92,10 +105,26 @@ class _Blocks(HTMLParser):
     def end_block(self):
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((tuple(label for t, _, label in self.open if t not in INLINE), text))
+            around = [(label, marks) for t, _, marks, label in self.open if t not in INLINE]
+            self.blocks.append((tuple(label for label, _ in around), text, around[-1][1] if around else 0))
         self.text = []
 
 
+def _article(path: tuple[str, ...]) -> tuple[str, ...] | None:
+    """The path of the outermost article around a block."""
+    return next((path[: i + 1] for i, t in enumerate(path) if t.split()[0] in ARTICLES), None)
+
+
+def _own(blocks: list[tuple[tuple[str, ...], str, int]]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks without articles in more marked elements than the page's own: comments and teasers."""
+    chars = defaultdict(int)
+    for path, text, marks in blocks:
+        if _article(path):
+            chars[marks] += len(text)
+    least = min((m for m, n in chars.items() if n >= LEAST * max(chars.values())), default=0)
+    return [(path, text) for path, text, marks in blocks if marks <= least]
+
+
 def _centre(content: dict[tuple[str, ...], int]) -> tuple[str, ...]:
     """The innermost section with more than half of the content, given as characters per path.
 
@@ -125,12 +154,13 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.end_block()
+    blocks = _own(parser.blocks)
     chars, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in parser.blocks:
+    for path, text in blocks:
         chars[path] += len(text)
         marks[path] += len(PUNCTUATION.findall(text))
         count[path] += 1
-    article = {p: next((p[: i + 1] for i, t in enumerate(p) if t.split()[0] in ARTICLES), None) for p in count}
+    article = {p: _article(p) for p in count}
     section = {p: article[p] or p[: max((i + 1 for i, t in enumerate(p) if t.split()[0] in SECTIONS), default=0)] for p in count}
     within = defaultdict(list)
     for path, top in section.items():
@@ -148,7 +178,7 @@ def main_text(html: str | None) -> str:
     whole = {article[p] for p in content} - {None}
     centre = _centre(content)
     kept = {p for p in count if p in content or article[p] in whole or p[: len(centre)] == centre}
-    return "\n\n".join(text for path, text in parser.blocks if path in kept)
+    return "\n\n".join(text for path, text in blocks if path in kept)
 
 
 def extract_text(df: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

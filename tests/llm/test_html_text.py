@@ -22,6 +22,13 @@ PAGES = [
      f"<div class=related><p>{STORY}</p></div></article><div>Tail</div>", ["Mail", STORY * 3, "Share", "42.5 %", "Short."]),
     (f"<body><div>Top</div><div class=post><p>{STORY * 3}</p><table><tr><td>7</td></tr></table><div id=end><p>Fin</p></div></div><div>Tail</div>",
      [STORY * 3, "7", "Fin"]),
+    # Names that mark an element around the article, or a header within it.
+    (f"<div class=content-sidebar-wrap><main><header class=entry-header><h1>Dawn</h1></header><p>{STORY}</p><div class=comments><article>{STORY}</article>"
+     f"</div></main><div class=sidebar>{STORY}</div></div>", ["Dawn", STORY]),
+    (f"<div class='layout with-sidebar'><article><div class=post-header>Noon</div><p>{STORY}</p></article></div>", ["Noon", STORY]),
+    (f"<div class=search-page><article><p>{STORY}</p></article></div><nav><article>{STORY}</article></nav>", [STORY]),
+    (f"<div class='layout has-sidebar'><div class=post>{STORY}</div></div><div class=comments><article class=comment>{STORY}</article></div>", [STORY]),
+    (f"<article><p>{STORY}<p>Left <b class=ad>open<p>{STORY}</article>", [STORY, "Left", STORY]),
     ("", []), (None, []), ("<nav>Home</nav>", []), ("<p", []), (STORY, [STORY]), ("<div>" * 3000 + STORY, [STORY]),
 ]
 
