@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and returns the documents it passes on; `docs` has the columns
 of `documents`, and `sf_dir` holds the other tables. Stages are written as Parquet in between. Rows
-with null texts or sources pass every filter, as nothing speaks against them.
+with null texts or sources pass every filter, as nothing speaks against them. Rows with a null id are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -25,18 +26,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat both id and text count once.
+    Rows that repeat both id and text count once. Null ids count as larger than any other.
     """
-    kept = near_dups.near_duplicates(docs).where("kept").select("doc_id").distinct()
-    same = Window.partitionBy("doc_id", "text").orderBy("source")
-    return (docs.join(kept, "doc_id", "left_semi").withColumn("__nth", F.row_number().over(same))
-            .where("__nth = 1").drop("__nth").select(docs.columns))
+    row = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.unhex(F.md5("text")).alias("text"))
+    known = docs.withColumn("__row", row)
+    # Only texts without words are kept more than once.
+    times = F.when(F.col("__row.none"), F.count("*")).otherwise(1)
+    kept = near_dups.near_duplicates(known, id_col="__row").where("kept").groupBy("__row").agg(times.alias("__times"))
+    same = Window.partitionBy("__row").orderBy("source")
+    return (known.join(kept, "__row").withColumn("__nth", F.row_number().over(same))
+            .where("__nth <= __times").select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    leaks = contamination.contaminated(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    known = docs.withColumn("__digest", F.unhex(F.md5("text")))
+    leaks = contamination.contaminated(known, read_table(spark, sf_dir, "benchmark"), id_col="__digest").select("__digest").distinct()
+    return known.join(leaks, "__digest", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
