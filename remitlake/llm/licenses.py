@@ -4,7 +4,8 @@ Texts that hold none of the keywords are passed over. The others are reduced to
 one space between, and every rule whose keyword occurs is applied. A rule names a license in one of
 three forms, from the most to the least telling: a machine-readable identifier, a grant, and the bare
 name. A detection inside a longer one of the same or a more telling form is suppressed, so "general
-public license" inside "gnu lesser general public license version 3" isn't reported.
+public license" inside "gnu lesser general public license version 3" isn't reported. Notices that don't
+name their license are known by their characteristic sentences, which weigh as much as a grant.
 """
 
 from __future__ import annotations
@@ -61,6 +62,43 @@ LICENSES = [
     ("creative commons", "cc-by-nc-nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?", "cc by nc nd", [""]),
 ]
 
+BSD = "redistribution and use in source and binary forms"
+MIT = "permission is hereby granted free of charge"
+COPY = f"{MIT} to any person (?:or organi[sz]ation )?obtaining a copy of"
+ISC = "permission to use copy modify(?: and)?(?: or)?(?: distribute)?(?: and sell)?"
+ENDORSE = "(?:.{0,700}? to endorse or promote products)?"
+# Keyword, label, and sentences of the license's own text. Of rules that end at the same place the first one
+# counts, and a longer match hides those inside it, so variants with more clauses come before plain ones.
+NOTICES = [
+    ("redistribution and use", "apache-1-1", f"{BSD} .{{0,1000}}?end user documentation included with the redistribution{ENDORSE}"),
+    ("redistribution and use", "apache-1", f"{BSD} .{{0,1000}}?developed by the apache group{ENDORSE}"),
+    ("redistribution and use", "bsd-4-clause", f"{BSD} .{{0,1000}}?all advertising materials mentioning features{ENDORSE}"),
+    ("redistribution and use", "bsd-3-clause", f"{BSD} .{{0,1000}}?to endorse or promote products"),
+    ("redistribution and use", "bsd-2-clause", f"{BSD} .{{0,500}}?redistributions in binary form must reproduce"),
+    ("redistribution and use", "bsd-1-clause", f"{BSD} .{{0,200}}?redistributions of source code must retain .{{0,120}}?disclaimer this software is provided"),
+    ("redistribution and use", "bsd", BSD),
+    ("permission is hereby", "json", f"{COPY} .{{0,900}}?shall be used for good not evil"),
+    ("permission is hereby", "ncsa", f"{COPY} .{{0,120}}?to deal with the software without restriction"),
+    ("permission is hereby", "mit-0", f"{COPY} .{{0,400}}?furnished to do so the software is provided"),
+    ("permission is hereby", "boost-1", f"{MIT} to any person or organi[sz]ation obtaining a copy of the software and accompanying documentation"),
+    ("permission is hereby", "ofl-1", f"{COPY} the font software"),
+    ("permission is hereby", "unicode", f"{COPY} (?:the unicode )?data files"),
+    ("permission is hereby", "mit", MIT),
+    ("permission to use copy", "postgresql", f"{ISC} this software and its documentation for any purpose without fee and without a written agreement"),
+    ("permission to use copy", "hpnd", f"{ISC} this software and its documentation"),
+    ("permission to use copy", "bsd-0-clause", f"{ISC} this software for any purpose with or without fee is hereby granted the software is provided"),
+    ("permission to use copy", "isc", ISC),
+    ("origin of this software", "zlib", "the origin of this software must not be misrepresented"),
+    ("free and unencumbered", "unlicense", "this is free and unencumbered software released into the public domain"),
+    ("each contributor hereby", "apache-2", "each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("take away your freedom", "agpl-3", "designed to take away your freedom to share and change the works by contrast our general public licenses"),
+    ("take away your freedom", "gpl-3", "designed to take away your freedom to share and change the works by contrast the gnu general public license"),
+    ("take away your freedom", "gpl-2", "designed to take away your freedom to share and change it by contrast the gnu general public license"),
+    ("take away your freedom", "lgpl-2-1", "designed to take away your freedom to share and change it by contrast the gnu general public licenses"),
+    ("retain this notice you", "beerware", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("associated a work with", "cc0-1", "the person who associated a work with this deed has dedicated the work to the public domain"),
+]
+
 # Forms in order of weight: how the license is written, and the confidence in such a detection.
 FORMS = [
     ("spdx licen[cs]e identifier {short}", 1.0),
@@ -68,7 +106,7 @@ FORMS = [
      "(?:the )?(?:terms of )?(?:the )?{name}", 0.9),
     ("{name}", 0.6),
 ]
-KEYWORDS = sorted({x[0] for x in LICENSES} | {"spdx"})
+KEYWORDS = sorted({x[0] for x in LICENSES + NOTICES} | {"spdx"})
 
 
 def rules(spark: SparkSession) -> DataFrame:
@@ -80,6 +118,8 @@ def rules(spark: SparkSession) -> DataFrame:
                 pattern = shape.replace("{name}", name).replace("{short}", short).replace("{v}", version)
                 made.append((len(made), "spdx" if form == 0 else keyword, label.replace("{v}", version.replace(" ", "-")), form, trust,
                              f" (?:{pattern})(?= )"))
+    for keyword, label, pattern in NOTICES:
+        made.append((len(made), keyword, label, 1, FORMS[1][1], f" (?:{pattern})(?= )"))
     return spark.createDataFrame(made, "rule int, keyword string, label string, form int, trust double, pattern string")
 
 

@@ -2,6 +2,17 @@ import re
 
 from remitlake.llm import licenses
 
+BSD = """ * Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+ * following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+ * and the following disclaimer. """
+BINARY = """2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+ * disclaimer in the documentation and/or other materials provided with the distribution. """
+ADVERTS = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: ... "
+NAMES = "Neither the name of the owner nor the names of its contributors may be used to endorse or promote products derived from it. "
+END = "THIS SOFTWARE IS PROVIDED BY THE OWNER \"AS IS\". "
+MIT = "Permission is hereby granted, free of charge, to any person obtaining a copy of "
+ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
 # Texts made up for the test, with the labels expected of the rules.
 CASES = [
     ("Released under the MIT License.", ["mit"]),
@@ -10,6 +21,10 @@ CASES = [
     ("GNU Lesser General Public License v2.1 and the Apache License, Version 2.0", ["apache-2", "lgpl-2-1"]),
     ("Licensed under CC BY-NC 4.0. Licensed under CC BY-NC 4.0.", ["cc-by-nc", "cc-by-nc"]),
     ("er ging mit der license nach hause, apache and general public", []),
+    (BSD + END, ["bsd-1-clause"]), (BSD + BINARY + END, ["bsd-2-clause"]), (BSD + BINARY + NAMES + END, ["bsd-3-clause"]),
+    (BSD + BINARY + ADVERTS + NAMES + END, ["bsd-4-clause"]), (BSD[:55], ["bsd"]),
+    (MIT + "this software", ["mit"]), (MIT + "the Font Software", ["ofl-1"]),
+    (ISC + ", provided that the above copyright notice appears.", ["isc"]), (ISC + ". THE SOFTWARE IS PROVIDED", ["bsd-0-clause"]),
     ("", []), (None, []), ("ünder thé MIT licenseé", []),
 ]
 
