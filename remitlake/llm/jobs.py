@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.llm import (contamination, credentials, hmm, html_text, language, licenses, mixing, near_dups, topk,
-                           toxicity)
+                           toxicity, whitening)
 from remitlake.sources.tables import read_table
 
 
@@ -99,3 +99,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every place where a document holds a benchmark passage, exactly or with few edits."""
     return contamination.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Every embedding along the leading principal directions of all embeddings, in standard deviations."""
+    vectors = read_table(spark, folder, "embeddings")
+    return (whitening.whiten(vectors, "vec_id", "embedding", components, scale=1024.0, offset=100_000)
+            .withColumnRenamed("id", "vec_id"))
