@@ -6,11 +6,13 @@ learn from is decided by the CRC-32 of the id, so that a fixed share is held out
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlake.llm import (contamination, credentials, hmm, html_text, language, licenses, mixing, near_dups, topk,
-                           toxicity, whitening)
+from remitlake.llm import (bpe, contamination, credentials, hmm, html_text, language, licenses, mixing, near_dups,
+                           topk, toxicity, whitening)
 from remitlake.sources.tables import read_table
 
 
@@ -106,3 +108,14 @@ def whitened_vectors(spark: SparkSession, folder: str, components: int = 8) -> D
     vectors = read_table(spark, folder, "embeddings")
     return (whitening.whiten(vectors, "vec_id", "embedding", components, scale=1024.0, offset=100_000)
             .withColumnRenamed("id", "vec_id"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and digests of the tokens and of the text that they decode to."""
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        vocabulary = file.read()
+    tokens = bpe.encode(read_table(spark, folder, "documents"), "text", vocabulary, ["doc_id"])
+    return bpe.decode(tokens, "ids", vocabulary, ["doc_id", "ids"]).select(
+        "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
