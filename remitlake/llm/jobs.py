@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.llm import (bpe, contamination, credentials, hmm, html_text, language, licenses, mixing, near_dups,
-                           topk, toxicity, whitening)
+                           ranked, topk, toxicity, whitening)
 from remitlake.sources.tables import read_table
 
 
@@ -119,3 +119,8 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary_path: str | Non
     return bpe.decode(tokens, "ids", vocabulary, ["doc_id", "ids"]).select(
         "doc_id", F.floor(F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The documents that match the words of each benchmark item best."""
+    return ranked.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=k)
