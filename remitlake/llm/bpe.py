@@ -8,6 +8,8 @@ agree from there on, so the result is exactly that of the whole text.
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +21,10 @@ from pyspark.sql import functions as F
 from remitlake.llm.schemas import sliced
 
 PIECE = 1 << 15
+
+# Parts of a text that no token crosses: a word of plain letters and digits before punctuation or white space,
+# or anything else up to the next white space; each with the single space or line break before it.
+WORD = re.compile(r"[ \n]?(?:[0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?\s]|$)|\S+)")
 WINDOW = 32
 
 
@@ -103,15 +109,40 @@ def part_encoder(tokenizer) -> Callable[[str, int, int], Encoded]:
 
 
 def _packed(ids) -> bytes:
-    return np.asarray(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the words, as most occur again and again.
+
+    Texts that WORD doesn't cover, as they have two white space characters in a row, are encoded as a whole.
+    """
+
+    def __init__(self, tokenizer, limit: int = 1 << 25):
+        self.tokenizer, self.limit = tokenizer, limit
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        if self.size > self.limit:
+            self.known, self.size = {}, 0
+        split = [WORD.findall(text) for text in texts]
+        split = [words if sum(map(len, words)) == len(text) else [text] for text, words in zip(texts, split)]
+        new = list(set().union(*split).difference(self.known))
+        self.known.update(zip(new, self._whole(new)))
+        self.size += sum(map(len, new))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 def _encode_texts(vocabulary: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _loaded(vocabulary)
+        encoder = WordEncoder(_loaded(vocabulary))
         for batch in sliced(batches):
-            found = tokenizer.encode_batch_fast(batch["text"].to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array([_packed(e.ids) for e in found], pa.binary())], ["row", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(encoder.encode(batch["text"].to_pylist()), pa.binary())],
+                                             ["row", "ids"])
     return encode
 
 

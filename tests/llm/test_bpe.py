@@ -29,6 +29,16 @@ def test_joined_pieces_equal_the_whole(name):
         assert bpe.join_all(text, parts, encode).ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_one_by_one_equal_the_whole(name):
+    tokenizer, chance = bpe._loaded(vocabulary(name)), random.Random(6)
+    words = bpe.WordEncoder(tokenizer, limit=500)
+    for _ in range(40):
+        texts = ["".join(chance.choice([*MIXED, " ", " ", "\u00a0", "\u0301"]) for _ in range(chance.randint(0, 30))) for _ in range(9)]
+        whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == whole
+
+
 def test_texts_of_any_length_encode_as_the_tokenizer_does(spark, documents):
     words = vocabulary("word_bpe_49k.json")
     texts = [None, "", " ", "Two words", "Two words", "x" * 5000, "ab" * 3000 + " end", "ab" * 3000 + " end",
