@@ -14,10 +14,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.config import day_start, today_of
+from remitlake.functions.running import running_totals
 
 MODEL_FEATURES = ["amount_eur", "current_residency_cd", "hour_of_day", "customer_prior_fraud_count"]
 
@@ -64,26 +65,15 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
         "probability")
 
 
-def metrics(scored: DataFrame, min_auc: float = 0.85, threshold: float = 0.5) -> DataFrame:
-    """rows, positives, exact ROC AUC (ties count one half), precision and recall at `threshold`."""
-    per_p = scored.groupBy("probability").agg(
+def metrics(scored: DataFrame, min_auc: float = 0.85, threshold: float = 0.5, by: tuple[str, ...] = ()) -> DataFrame:
+    """rows, positives, exact ROC AUC (ties count one half), precision and recall at `threshold`, per `by`."""
+    per_p = scored.groupBy(*by, "probability").agg(
         F.count_if(F.col("fraud_label") == 1).alias("pos"), F.count_if(F.col("fraud_label") != 1).alias("neg"))
-    # One row per distinct probability, ordered by probability: negatives strictly below each value.
-    below = Window.partitionBy(F.lit(0)).orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per_p.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    auc_parts = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0)).alias("wins"),
-        F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    pred = F.col("probability") >= threshold
-    counts = scored.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("fraud_label") == 1).alias("positives"),
-        F.count_if(pred & (F.col("fraud_label") == 1)).alias("tp"),
-        F.count_if(pred).alias("pp"))
-    auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("wins") / (F.col("P") * F.col("N")))
-    joined = counts.join(auc_parts.select(auc.alias("auc")), how="left")
-    return joined.select(
-        "rows", "positives", "auc",
-        F.when(F.col("pp") > 0, F.col("tp") / F.col("pp")).alias("precision"),
-        F.when(F.col("positives") > 0, F.col("tp") / F.col("positives")).alias("recall"),
-        F.coalesce(F.col("auc") >= min_auc, F.lit(False)).alias("auc_ok"))
+    p, n, predicted = F.sum("pos"), F.sum("neg"), F.col("probability") >= threshold
+    hits, flagged = F.sum(F.when(predicted, F.col("pos"))), F.sum(F.when(predicted, F.col("pos") + F.col("neg")))
+    wins = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2.0))
+    auc = F.when((p > 0) & (n > 0), wins / (p * n))
+    return running_totals(per_p, "probability", {"neg": "neg_below"}, by).groupBy(*by).agg(
+        F.coalesce(p + n, F.lit(0)).alias("rows"), F.coalesce(p, F.lit(0)).alias("positives"), auc.alias("auc"),
+        F.when(flagged > 0, hits / flagged).alias("precision"),
+        F.when(p > 0, F.coalesce(hits, F.lit(0)) / p).alias("recall"), F.coalesce(auc >= min_auc, F.lit(False)).alias("auc_ok"))

@@ -51,12 +51,10 @@ def remit_file_reconciliation(spark: SparkSession, base_dir: str, out_dir: str |
     """
     t = Tables(spark, base_dir)
     records = read_transaction_files(spark, t.remit_files, out_dir or work_dir(spark, "reconciliation"))
-    good = records.where("NOT malformed")
-    deciding = good.groupBy("transaction_id").agg(
-        F.max_by("file_id", F.struct("arrival_time", -F.col("file_id"))).alias("file_id"))
-    outcomes = loading.conform_feed(good.select(*FEED_SCHEMA.names), t.customers, t.tax_rates)
+    good = records.where("NOT malformed").select("file_id", *FEED_SCHEMA.names)
+    deciding = loading.latest_copies(good, before=[-F.col("file_id")])
     loaded = F.col("reject_reason").isNull()
-    decided = (outcomes.select("transaction_id", "amount_eur", "reject_reason").join(deciding, "transaction_id")
+    decided = (loading.conform_copies(deciding, t.customers, t.tax_rates, keep=("file_id",))
                .groupBy("file_id").agg(F.count_if(~loaded).alias("rejected"), F.count_if(loaded).alias("loaded"),
                                        F.sum(F.when(loaded, F.col("amount_eur"))).alias("loaded_eur")))
     counts = records.groupBy("file_id").agg(F.count(F.lit(1)).alias("records"), F.count_if("malformed").alias("malformed"))

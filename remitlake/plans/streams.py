@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from remitlake.config import work_dir
 from remitlake.plans.kyc import EXAMPLE_SALT
 from remitlake.sources.feeds import FACT_COLUMNS, FACT_SCHEMA
-from remitlake.sources.tables import FACT, FEED, PROFILE_MESSAGES, Tables
+from remitlake.sources.tables import FACT, FEED, PROFILE_MESSAGES, REMIT_FILES, Tables
 from remitlake.streaming.alert_stream import read_alerts, start_alert_stream
-from remitlake.streaming.feed_stream import start_feed_stream
+from remitlake.streaming.feed_stream import start_feed_stream, start_file_stream
 from remitlake.streaming.fraud_rate_stream import end_input, read_windows, start_fraud_rate_stream
 from remitlake.streaming.kyc_stream import start_kyc_stream
 
@@ -36,6 +36,15 @@ def remit_feed_stream_load(spark: SparkSession, base_dir: str, out_dir: str | No
     return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/remit_fact").select(*FACT_COLUMNS)
 
 
+def delivered_files_stream_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fact as loaded from delivered CSV and JSON files, which are read as a stream."""
+    out = out_dir or work_dir(spark, "file-stream")
+    t = Tables(spark, base_dir)
+    start_file_stream(spark, base_dir, t.customers, t.tax_rates, out, f"{out}/_checkpoint",
+                      file_name=f"{REMIT_FILES}.parquet", trigger=None)
+    return spark.read.schema(FACT_SCHEMA).parquet(f"{out}/remit_fact").select(*FACT_COLUMNS)
+
+
 def stream_high_risk_alerts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or work_dir(spark, "alert-stream")
     t = Tables(spark, base_dir)

@@ -33,9 +33,28 @@ def typed(text: Column, dtype: T.DataType) -> Column:
 
 
 def _records(files: DataFrame, split, keep: list[str]) -> DataFrame:
-    """One row per record: the `keep` columns of its file, `fields` (texts by name), `raw` and `fault`."""
-    parts = F.udf(split, "array<struct<fields:map<string,string>,raw:string,fault:string>>")
-    return files.select(*keep, F.explode(parts("file_format", "content")).alias("r")).select(*keep, "r.*")
+    """One row per record: the `keep` columns of its file, `fields` (texts by name), `raw` and `fault`.
+
+    Records leave a task in batches while the file is still being read.
+    """
+    def take_apart(batches):
+        from itertools import batched
+
+        import pyarrow as pa
+        texts = pa.map_(pa.string(), pa.string())
+        for batch in batches:
+            for i in range(batch.num_rows):
+                file = {c: batch[c][i].as_py() for c in batch.schema.names}
+                for records in batched(split(file["file_format"], file["content"]), 10_000):
+                    fields, raw, fault = zip(*records)
+                    yield pa.RecordBatch.from_arrays(
+                        [*[pa.array([file[c]] * len(records), batch.schema.field(c).type) for c in keep],
+                         pa.array([None if f is None else list(f.items()) for f in fields], texts),
+                         pa.array(raw, pa.string()), pa.array(fault, pa.string())], [*keep, "fields", "raw", "fault"])
+
+    kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in files.select(*keep).schema)
+    return files.select(*dict.fromkeys([*keep, "file_format", "content"])).mapInArrow(
+        take_apart, f"{kept}, fields map<string,string>, raw string, fault string")
 
 
 def _transaction_splitter():
@@ -59,7 +78,6 @@ def _transaction_splitter():
                 number.text = text
                 return number
 
-        out = []
         text = (content or b"").decode("utf-8-sig", errors="replace")
         if file_format == "json":
             for line in text.split("\n"):
@@ -68,13 +86,13 @@ def _transaction_splitter():
                 try:
                     record = json.loads(line, parse_float=Number, parse_constant=no_constant)
                 except (ValueError, RecursionError):
-                    out.append((None, line, "not a JSON value"))
+                    yield None, line, "not a JSON value"
                     continue
                 if isinstance(record, dict):
-                    out.append(({k: v.text if isinstance(v, Number) else text_of(v) for k, v in record.items()}, line, None))
+                    yield {k: v.text if isinstance(v, Number) else text_of(v) for k, v in record.items()}, line, None
                 else:
-                    out.append((None, line, "not a JSON object"))
-            return out
+                    yield None, line, "not a JSON object"
+            return
 
         csv.field_size_limit(2**31 - 1)
         taken = []
@@ -93,10 +111,9 @@ def _transaction_splitter():
             if header is None:
                 header = values
             elif len(values) != len(header):
-                out.append((None, raw, "number of fields"))
+                yield None, raw, "number of fields"
             else:
-                out.append(({k: v or None for k, v in zip(header, values)}, raw, None))
-        return out
+                yield {k: v or None for k, v in zip(header, values)}, raw, None
     return split
 
 

@@ -44,6 +44,9 @@ RATE_UPDATE_SCHEMA = schema(
 PROFILE_MESSAGE_SCHEMA = schema(
     "msg_id bigint, publish_time timestamp, channel string, payload binary")
 
+REMIT_FILE_SCHEMA = schema(
+    "file_id bigint, file_name string, file_format string, received_at timestamp, content binary")
+
 FACT_SCHEMA = schema(
     "transaction_sk bigint, customer_sk bigint, date_sk bigint, tax_period_sk bigint, residency_sk bigint, "
     "transaction_id string, remit_reference string, amount_eur decimal(15,2), amount_brl decimal(15,2), "

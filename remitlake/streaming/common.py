@@ -13,6 +13,9 @@ def read_table_stream(spark: SparkSession, folder: str, file_name: str, schema:
     """Stream a table with a fixed schema: `file_name` under `folder` is a folder of part files, or names
     one or more files (a glob)."""
     prepare(spark)
+    # State of streams that never end lies on disk, not in the executors' heap.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

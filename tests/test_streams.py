@@ -4,13 +4,15 @@ import os
 import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from remitlake.plans import kyc as kyc_plans
 from remitlake.plans import loading
-from remitlake.sources.feeds import FACT_COLUMNS, FACT_SCHEMA
+from remitlake.sources.feeds import FACT_COLUMNS, FACT_SCHEMA, FEED_SCHEMA
 from remitlake.sources.tables import Tables
-from remitlake.streaming.feed_stream import start_feed_stream
+from remitlake.streaming import feed_stream
+from remitlake.streaming.feed_stream import revise_days, start_feed_stream, start_file_stream
 from remitlake.streaming.kyc_stream import start_kyc_stream
 from tests.helpers import bag
 
@@ -101,3 +103,59 @@ def test_late_rows_revise_alerts(spark, sf01, tmp_path):
         start_alert_stream(spark, source, customers, f"{out}/stored", f"{out}/alerts", f"{out}/checkpoint", trigger=None)
     whole = streams.stream_high_risk_alerts(spark, f"{tmp_path}/one")
     assert bag(read_alerts(spark, f"{out}/alerts").collect()) == bag(whole.collect())
+
+
+def fact_of(spark, out):
+    return bag(spark.read.schema(FACT_SCHEMA).parquet(f"{out}/remit_fact").select(*FACT_COLUMNS).collect())
+
+
+def test_corrections_remove_and_move_stored_rows(spark, sf01, tmp_path, monkeypatch):
+    """Made-up resends: a correction that is rejected, one that restores, and an earlier copy that arrives last.
+
+    Every run is first stopped between replacing the fact and replacing the quarantine.
+    """
+    def stopped(changed, rows, days, store, staged):
+        if store.endswith("_quarantine"):
+            raise RuntimeError("stopped by the test")
+        revise_days(changed, rows, days, store, staged)
+    t = Tables(spark, sf01)
+    customer = t.customers.where("valid_to IS NULL").select("customer_id").first()[0]
+    source, out = f"{tmp_path}/feed", f"{tmp_path}/out"
+
+    def copy(i, day, amount):
+        return spark.sql(f"SELECT '{i}' transaction_id, '{customer}' customer_id, timestamp'2024-06-{day} 12:00:00' arrival_time, "
+                         f"timestamp'2024-06-29' event_time, cast({amount} AS decimal(15,2)) amount_eur, 1.00BD amount_brl, 'IE' origin_country")
+
+    steps = [[copy("A", 10, 5), copy("B", 11, 6)], [copy("A", 12, "NULL")], [copy("A", 14, 7), copy("B", 9, 1)]]
+    stored = []
+    for step in steps:
+        for row in step:
+            feed = spark.createDataFrame([], FEED_SCHEMA).unionByName(row, allowMissingColumns=True)
+            feed.select(*[F.col(f.name).cast(f.dataType) for f in FEED_SCHEMA]).write.mode("append").parquet(source)
+        with monkeypatch.context() as patched, pytest.raises(Exception, match="stopped by the test"):
+            patched.setattr(feed_stream, "revise_days", stopped)
+            start_feed_stream(spark, source, t.customers, t.tax_rates, out, f"{out}/cp", trigger=None)
+        start_feed_stream(spark, source, t.customers, t.tax_rates, out, f"{out}/cp", trigger=None)
+        rows = spark.read.schema(FACT_SCHEMA).parquet(f"{out}/remit_fact").collect()
+        stored.append({r.transaction_id: (r.date_sk, int(r.amount_eur)) for r in rows})
+        assert len(rows) == len(stored[-1])
+        feed = loading.load_transactions(spark, spark.read.schema(FEED_SCHEMA).parquet(source), t.fact, t.customers,
+                                         t.tax_rates, f"{out}/whole{len(stored)}")
+        assert bag(rows) == bag(feed.select(*rows[0].__fields__).collect())
+    assert stored == [{"A": (20240610, 5), "B": (20240611, 6)}, {"B": (20240611, 6)}, {"A": (20240610, 7), "B": (20240609, 6)}]
+    assert spark.read.parquet(f"{out}/_quarantine").count() == 0
+
+
+def test_delivered_files_in_any_order_equal_a_batch_load(spark, sf01, tmp_path):
+    from remitlake.plans import deliveries
+    t = Tables(spark, sf01)
+    source, out = f"{tmp_path}/files", f"{tmp_path}/out"
+    dealt = F.pmod(F.xxhash64("file_id"), F.lit(3))
+    for part in (dealt == 2, dealt == 0, dealt <= 1):  # files of the second part are delivered again
+        t.remit_files.where(part).repartition(2).write.mode("append").parquet(source)
+        start_file_stream(spark, source, t.customers, t.tax_rates, out, f"{out}/cp", trigger=None)
+    records = deliveries.remit_feed_file_ingest(spark, sf01)
+    good = records.where("NOT malformed").select(*FEED_SCHEMA.names)
+    whole = loading.load_transactions(spark, good, t.fact.where("false"), t.customers, t.tax_rates, f"{tmp_path}/whole")
+    assert fact_of(spark, out) == bag(whole.select(*FACT_COLUMNS).collect())
+    assert spark.read.parquet(f"{out}/malformed").count() == records.where("malformed").count() > 0
