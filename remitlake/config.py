@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import SparkSession
@@ -62,6 +63,19 @@ def checkpointed(df):
     return df.checkpoint(eager=True)
 
 
+@contextmanager
+def passing_table(df):
+    """`df` as a written table that exists only inside the `with` block."""
+    spark = df.sparkSession
+    path = work_dir(spark, "passing")
+    df.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run's written tables, under the session's checkpoint folder.
 

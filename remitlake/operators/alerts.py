@@ -68,10 +68,11 @@ def high_risk_alerts(fact: DataFrame, customers: DataFrame, as_of: datetime | No
     candidates = alert_candidates(fact, customers, start, end)
     if restrict is not None:
         candidates = restrict(candidates)
+    order = [F.desc("fraud_score"), F.desc("ingestion_timestamp"), F.asc("transaction_id")]
+    if limit:  # the order doesn't depend on the count, so only the rows shown are counted for
+        candidates = candidates.orderBy(*order).limit(limit)
     keys = candidates.select("customer_sk").distinct()
     window_rows = (fact.where(in_day("ingestion_timestamp", start - timedelta(hours=1), end))
                    .select("customer_sk", "ingestion_timestamp")
                    .join(keys, "customer_sk", "left_semi"))
-    flagged = flag_alerts(candidates, window_rows)
-    ordered = flagged.orderBy(F.desc("fraud_score"), F.desc("ingestion_timestamp"), F.asc("transaction_id"))
-    return ordered.limit(limit) if limit else ordered
+    return flag_alerts(candidates, window_rows).orderBy(*order)

@@ -178,9 +178,32 @@ def route(df: DataFrame) -> DataFrame:
             .drop("_null_id"))
 
 
-def _token(value: Column, salt: str) -> Column:
-    text = _value_text(value)
-    return F.when(_truthy(value), F.sha2(F.concat(F.lit(salt), text), 256))
+STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][0-9.eE+-]*+)'
+
+
+def _numbers_quoted(text: Column) -> Column:
+    """A JSON text in which every number is a string of the same characters.
+
+    Control characters, which JSON texts can't hold, first enclose what stands outside strings.
+    """
+    marked = F.regexp_replace(text, STRING_OR_NUMBER, "$1\u0001$2\u0002")
+    return F.translate(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), "\u0001\u0002", '""')
+
+
+def _tokens(salt: str, with_type: bool = False) -> Column:
+    """Salted SHA-256 of each identifier's value in a parsed message; numbers count as written, like 1234.50."""
+    # A parsed number doesn't keep its text, so messages with numeric values are read once more.
+    quoted = F.when(F.col("_text").rlike(r'"value"\s*:\s*-?[0-9]'), F.try_parse_json(_numbers_quoted(F.col("_text"))))
+    as_written = _get(quoted, "$.identifiers", "array<variant>")
+
+    def token(x: Column, i: Column) -> Column:
+        value = _get(x, "$.value", "variant")
+        number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        text = F.when(number, _get(F.get(as_written, i), "$.value", "string")).otherwise(_value_text(value))
+        hashed = F.when(_truthy(value), F.sha2(F.concat(F.lit(salt), text), 256))
+        return F.struct(_value_text(_get(x, "$.type", "variant")).alias("type"), hashed.alias("value_token")) if with_type else hashed
+
+    return F.transform(_get(F.col("_doc"), "$.identifiers", "array<variant>"), token)
 
 
 def refined_columns(salt: str, denominator: int = 7) -> list[Column]:
@@ -191,9 +214,6 @@ def refined_columns(salt: str, denominator: int = 7) -> list[Column]:
         v = _get(doc, f"$.{key}", "variant")
         return F.when(v.isNull(), F.lit(default)).otherwise(_value_text(v))
 
-    identifiers = F.transform(_get(doc, "$.identifiers", "array<variant>"), lambda x: F.struct(
-        _value_text(_get(x, "$.type", "variant")).alias("type"),
-        _token(_get(x, "$.value", "variant"), salt).alias("value_token")))
     residency = F.transform(_get(doc, "$.residency", "array<variant>"), lambda x: F.struct(
         _value_text(_get(x, "$.country", "variant")).alias("country"),
         _value_text(_get(x, "$.startDate", "variant")).alias("startDate")))
@@ -210,7 +230,7 @@ def refined_columns(salt: str, denominator: int = 7) -> list[Column]:
     count = sum(F.coalesce(p, F.lit(False)).cast("int") for p in populated)
     return [
         _value_text(_get(doc, "$.customerId", "variant")).alias("customer_id"),
-        identifiers.alias("identifiers"),
+        _tokens(salt, with_type=True).alias("identifiers"),
         residency.alias("residency"),
         _value_text(_get(doc, "$.onboardingDate", "variant")).alias("onboarding_date"),
         defaulted("status", DEFAULT_STATUS).alias("kyc_status"),
@@ -263,8 +283,7 @@ def stated_customer_id(payload: Column) -> Column:
 
 def identifier_tokens(salt: str) -> Column:
     """Salted tokens of all identifiers of a parsed message, as refined profiles hold them."""
-    return F.transform(_get(F.col("_doc"), "$.identifiers", "array<variant>"),
-                       lambda x: _token(_get(x, "$.value", "variant"), salt))
+    return _tokens(salt)
 
 
 def split_outputs(routed_df: DataFrame, salt: str, redact_pii: bool = False) -> DataFrame:

@@ -46,7 +46,7 @@ def approx_percentiles(value: Column, percentiles: tuple[int, ...] = PERCENTILES
     return F.percentile_approx(value, [k / 100 for k in percentiles], accuracy)
 
 
-def _sla(p99: Column) -> Column:
+def sla_status(p99: Column) -> Column:
     return F.when(p99 < SLA_MS, F.lit(SLA_MET)).otherwise(F.lit(SLA_BREACH))
 
 
@@ -70,7 +70,7 @@ def latency_sla(fact: DataFrame, as_of: datetime | None = None, exact: bool = Fa
         "query_date",
         F.col("p99").alias("p99_latency_ms"), F.col("p95").alias("p95_latency_ms"),
         F.col("p50").alias("p50_latency_ms"),
-        _sla(F.col("p99")).alias("sla_status"), "total_transactions",
+        sla_status(F.col("p99")).alias("sla_status"), "total_transactions",
     ).orderBy(F.desc("query_date"))
 
 

@@ -46,6 +46,17 @@ def messages_of(parsed: DataFrame, ids: DataFrame, customers: DataFrame, salt: s
     return by_id.union(by_token).distinct()
 
 
+def message_owners(parsed: DataFrame, customers: DataFrame, salt: str) -> DataFrame:
+    """(msg_id, owner) for the customers that each parsed profile message belongs to, by the same rule."""
+    stated = parsed.select("msg_id", kyc.stated_customer_id(F.col("payload")).alias("owner"),
+                           kyc.identifier_tokens(salt).alias("tokens"))
+    tokens = (customers.select(F.col("customer_id").alias("owner"), F.explode(F.array("cpf_token", "pps_token")).alias("token"))
+              .where("token IS NOT NULL").distinct())
+    by_token = (stated.where("owner IS NULL").select("msg_id", F.explode("tokens").alias("token"))
+                .join(tokens, "token").select("msg_id", "owner"))
+    return stated.where("owner IS NOT NULL").select("msg_id", "owner").union(by_token).distinct()
+
+
 def unmatched_requests(requests: DataFrame, customers: DataFrame, key: str = "customer_id") -> DataFrame:
     """Requests that name no known customer, for the erasure report."""
     known = customers.select(F.col(key).alias("_k")).distinct()

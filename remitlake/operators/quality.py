@@ -136,3 +136,33 @@ def dq_scorecard(fact: DataFrame, as_of: datetime | None = None) -> DataFrame:
     passed = F.when(F.col("op") == ">", F.col("value") > F.col("threshold")).otherwise(
         F.col("value") < F.col("threshold"))
     return rows.select("metric", "value", "threshold", F.coalesce(passed, F.lit(False)).alias("passed"))
+
+
+GROUP = "arrival_date date, source_system string, id_null boolean, score int, amount int, customer int"
+
+
+def quality_signature(known: Column) -> Column:
+    """A row's day, source and outcome per rule as text; `known` tells whether its customer exists.
+
+    Outcomes are 0 for a pass, 1 for a failure and NULL where the rule doesn't apply.
+    """
+    score, amount = F.col("fraud_score"), F.col("amount_eur")
+    return F.to_json(F.struct(
+        F.to_date("arrival_time").alias("arrival_date"), "source_system", F.col("transaction_id").isNull().alias("id_null"),
+        F.when(score.isNotNull(), _out_of_range(score, 0.0, 1.0).cast("int")).alias("score"), (amount <= 0).cast("int").alias("amount"),
+        F.when(F.col("customer_id").isNotNull(), (~known).cast("int")).alias("customer")))
+
+
+def quality_log(signatures: DataFrame) -> DataFrame:
+    """One verdict per day, source and rule from signatures (`item`) and their `count`."""
+    n = F.col("count")
+    groups = signatures.select(F.from_json("item", GROUP).alias("g"), "count").select("g.*", "count").groupBy(
+        "arrival_date", "source_system").agg(
+        F.sum(n).alias("rows"), F.sum(F.when(F.col("id_null"), n)).alias("id_bad"),
+        *[F.sum(F.when(F.col(c).isNotNull(), n)).alias(f"{c}_n") for c in ("score", "amount", "customer")],
+        *[F.sum(F.col(c) * n).alias(f"{c}_bad") for c in ("score", "amount", "customer")])
+    rules = [("expect_transaction_id_not_null", "rows", "id_bad", 1.0), ("expect_fraud_score_range", "score_n", "score_bad", 1.0),
+             ("expect_amount_eur_positive", "amount_n", "amount_bad", 0.999),
+             ("expect_customer_id_known", "customer_n", "customer_bad", 1.0)]
+    verdicts = F.array(*[F.struct(*_verdict(rule, F.col(total), F.col(failed), limit)) for rule, total, failed, limit in rules])
+    return groups.select("arrival_date", "source_system", F.inline(verdicts))

@@ -8,10 +8,13 @@ country and year, so it is broadcast; the customer join is left to adaptive exec
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.functions.columns import safe_ratio
+from remitlake.operators.dimensions import version_at
 
 
 def quarter_of_date_sk(date_sk, fiscal_start_month: int = 1):
@@ -91,3 +94,50 @@ def customer_tax_statement(fact: DataFrame, customers: DataFrame, rates: DataFra
     return (per_country
             .withColumn("balance_eur", (F.col("expected_tax_eur") - F.col("tax_withheld_eur")).cast("decimal(32,6)"))
             .withColumn("dual_taxed", F.count(F.lit(1)).over(year) > 1))
+
+
+def tax_shortfalls(fact: DataFrame, customers: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every transaction on which at least a cent too little was withheld, the largest shortfall first.
+
+    A transaction stored twice counts once; a missing withholding counts as none.
+    """
+    rate = F.broadcast(rates.select("tax_period_sk", F.col("country_cd").alias("tax_country"), "rate_pct"))
+    expected = F.col("amount_eur") * F.col("rate_pct")
+    withheld = F.coalesce("tax_withheld_eur", F.lit(0).cast("decimal(15,2)"))
+    return (fact.dropDuplicates(["transaction_sk"]).join(rate, "tax_period_sk")
+            .withColumns({"expected_tax_eur": expected, "shortfall_eur": expected - withheld})
+            .where(F.col("shortfall_eur") >= F.lit(Decimal("0.01")))
+            .join(customers.select("customer_sk", "customer_id"), "customer_sk")
+            .select("transaction_sk", "transaction_id", "customer_id", "date_sk", "tax_country", "amount_eur", "rate_pct",
+                    "tax_withheld_eur", "expected_tax_eur", "shortfall_eur").orderBy(F.desc("shortfall_eur")))
+
+
+def residency_restatement(fact: DataFrame, customers: DataFrame, updated: DataFrame, rates: DataFrame) -> DataFrame:
+    """Tax per quarter and residency as first reported, and as the `updated` customer versions have it.
+
+    A transaction's restated residency is that of its customer at its time; unknown ones stay as reported.
+    """
+    rate = F.broadcast(rates.select("tax_period_sk", "rate_pct"))
+    versions = customers.select("customer_sk", "customer_id", F.upper("residency_cd").alias("reported"))
+    rows = (fact.select("customer_sk", "tax_period_sk", "date_sk", "ingestion_timestamp", "amount_eur", "tax_withheld_eur")
+            .join(rate, "tax_period_sk").join(versions, "customer_sk"))
+    rows = version_at(rows, updated, "customer_id", "ingestion_timestamp", "restated", value="residency_cd").withColumns({
+        "restated": F.coalesce("restated", "reported"), "expected": F.col("amount_eur") * F.col("rate_pct"),
+        "withheld": F.coalesce("tax_withheld_eur", F.lit(0).cast("decimal(15,2)"))})
+    moved = F.col("reported") != F.col("restated")
+    sides = F.array(*[F.struct(F.lit(side).alias("side"), F.col(side).alias("country")) for side in ("reported", "restated")])
+
+    def total(side: str, column: str, dtype: str):
+        of_side = F.sum(F.when(F.col("side") == side, F.col(column)))
+        return F.coalesce(of_side, F.lit(0)).cast(dtype)
+
+    return (rows.select(fiscal_year_of_date_sk(F.col("date_sk")).alias("fiscal_year_ie"),
+                        quarter_of_date_sk(F.col("date_sk")).alias("quarter"), "expected", "withheld", moved.alias("moved"),
+                        F.inline(sides))
+            .groupBy("fiscal_year_ie", "quarter", "country").agg(
+                total("reported", "expected", "decimal(31,6)").alias("reported_expected_tax"),
+                total("restated", "expected", "decimal(31,6)").alias("restated_expected_tax"),
+                total("reported", "withheld", "decimal(25,2)").alias("reported_tax_withheld"),
+                total("restated", "withheld", "decimal(25,2)").alias("restated_tax_withheld"),
+                F.count_if(F.col("moved") & (F.col("side") == "restated")).alias("moved_in"),
+                F.count_if(F.col("moved") & (F.col("side") == "reported")).alias("moved_out")))

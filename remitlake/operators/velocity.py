@@ -4,8 +4,8 @@ A plain `Window.partitionBy(customer)` sends all of a customer's rows to one tas
 partition by (customer, time bucket) instead and copy just enough rows across bucket boundaries to
 keep every frame complete:
 
-* trailing_hour_count: buckets are clock hours; every row is also copied into the next hour as
-  context, so a row's [t - 1 hour, t] frame is always inside its own bucket.
+* trailing_sum and trailing_hour_count: buckets are as long as the window; every row is also copied into
+  the next bucket, at the moment when it leaves the window.
 * trailing_row_mean: rows get their exact position in the customer's order from per-day counts
   (a small table of one row per customer and day), are cut into blocks of `block_rows` positions,
   and the last `n` rows of each block are copied into the next block as context.
@@ -15,42 +15,50 @@ Results are exact; copies of a row keep their multiplicity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlake.functions.columns import day_bucket, hour_bucket
+from remitlake.functions.columns import day_bucket
 
 HOUR_MICROS = 3_600_000_000
 
 
-def trailing_hour_count(targets: DataFrame, population: DataFrame | None = None,
-                        key: str = "customer_sk", ts: str = "ingestion_timestamp",
-                        out: str = "tx_count_last_hour") -> DataFrame:
-    """For each target row, the number of population rows with the same key and time in [t - 1h, t].
+def trailing_sum(targets: DataFrame, population: DataFrame | None, span: int, value: Column, key: str, ts: str,
+                 out: str, with_start: bool) -> DataFrame:
+    """For each target row, the sum of `value` over population rows of its key in the last `span` microseconds.
 
-    With `population=None` the targets are the population. Ends are inclusive, so the row itself and
-    rows sharing its timestamp are counted.
+    The row's own instant counts; the one exactly `span` earlier only `with_start`. With `population=None` the
+    targets are the population. Time is cut into stretches of `span`: the sum is that of the whole stretch
+    before, less what has run out by now, plus what came in the row's own stretch. Both are running sums, so a
+    busy stretch costs as much as its rows, not their square.
     """
     tcols = targets.columns
-    if population is None:
-        base = targets.select(key, ts, F.lit(1).alias("_w"), F.struct(*tcols).alias("_row"))
-        own = base.withColumn("_b", hour_bucket(F.col(ts)))
-        context = own.where(F.col(ts).isNotNull()).select(key, ts, "_w", F.lit(None).cast(own.schema["_row"].dataType).alias("_row"),
-                             (F.col("_b") + 1).alias("_b"))
-        rows = own.unionByName(context)
-    else:
-        tgt = targets.select(key, ts, F.lit(0).alias("_w"), F.struct(*tcols).alias("_row"))
-        row_type = tgt.schema["_row"].dataType
-        pop = population.select(key, ts, F.lit(1).alias("_w"), F.lit(None).cast(row_type).alias("_row"))
-        pop_own = pop.withColumn("_b", hour_bucket(F.col(ts)))
-        pop_next = pop_own.where(F.col(ts).isNotNull()).withColumn("_b", F.col("_b") + 1)
-        rows = tgt.withColumn("_b", hour_bucket(F.col(ts))).unionByName(pop_own).unionByName(pop_next)
-    frame = (Window.partitionBy(key, "_b").orderBy(F.unix_micros(F.col(ts)))
-             .rangeBetween(-HOUR_MICROS, 0))
+    micros, nothing = F.unix_micros(F.col(ts)), F.lit(None).cast(targets.select(F.struct(*tcols).alias("r")).schema["r"].dataType)
+    stretch = F.floor(micros / F.lit(span)).cast("long")
+
+    def events(df: DataFrame, stretch: Column, at: Column, change: Column, before: Column, row: Column) -> DataFrame:
+        return df.select(key, stretch.alias("_b"), at.alias("_at"), change.alias("_w"), before.alias("_before"), row.alias("_row"))
+
+    stored = targets if population is None else population
+    none = (value - value)
+    come = events(stored, stretch, micros * 2, value, none, F.struct(*tcols) if population is None else nothing)
+    gone = events(stored.where(F.col(ts).isNotNull()), stretch + 1, (micros + span) * 2 + int(with_start), -value, value, nothing)
+    rows = come.unionByName(gone)
+    if population is not None:
+        zero = F.lit(0).cast(come.schema["_w"].dataType)
+        rows = rows.unionByName(events(targets, stretch, micros * 2, zero, zero, F.struct(*tcols)))
+    whole = Window.partitionBy(key, "_b")
+    running = whole.orderBy("_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     # Without this, rows that come partitioned by key alone would stay together in one task per key.
-    spread = rows.repartition(key, "_b")
-    counted = spread.withColumn(out, F.sum("_w").over(frame).cast("long"))
-    return counted.where(F.col("_row").isNotNull()).select(*[F.col(f"_row.{c}").alias(c) for c in tcols], out)
+    summed = rows.repartition(key, "_b").withColumn(out, F.sum("_before").over(whole) + F.sum("_w").over(running))
+    return summed.where(F.col("_row").isNotNull()).select(*[F.col(f"_row.{c}").alias(c) for c in tcols], out)
+
+
+def trailing_hour_count(targets: DataFrame, population: DataFrame | None = None,
+                        key: str = "customer_sk", ts: str = "ingestion_timestamp",
+                        out: str = "tx_count_last_hour") -> DataFrame:
+    """For each target row, the number of population rows with the same key and time in [t - 1h, t]."""
+    return trailing_sum(targets, population, HOUR_MICROS, F.lit(1).cast("long"), key, ts, out, with_start=True)
 
 
 def customer_positions(rows: DataFrame, key: str = "customer_sk", ts: str = "ingestion_timestamp",

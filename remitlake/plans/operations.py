@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from remitlake.operators import dimensions, latency, quality, tax
+from remitlake.config import work_dir
+from remitlake.operators import dimensions, latency, quality, structuring, summaries, tax
+from remitlake.plans.loading import customer_dim_update, fact_write_partitioned
 from remitlake.sources.tables import Tables
 
 
@@ -88,7 +92,6 @@ def residency_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_version_rekey(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored transaction's version key against the version valid at its ingestion time."""
-    from pyspark.sql import functions as F
     t = Tables(spark, base_dir)
     fact = t.fact.select("transaction_id", "customer_sk", "ingestion_timestamp")
     ids = t.customers.select("customer_sk", "customer_id")
@@ -98,3 +101,30 @@ def fact_version_rekey(spark: SparkSession, base_dir: str) -> DataFrame:
         "transaction_id", "customer_sk", "customer_id", "valid_customer_sk",
         (F.col("valid_customer_sk").isNull() | (F.col("valid_customer_sk") != F.col("customer_sk")))
         .alias("key_changed"))
+
+
+def period_sla_from_daily_summaries(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one summary per day of the fact, then report latency and customer reach per period from them alone."""
+    out = out_dir or work_dir(spark, "daily-sketches")
+    (summaries.daily_sketches(Tables(spark, base_dir).fact).repartition("date_sk").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("date_sk").parquet(f"{out}/daily"))
+    return summaries.period_report(spark.read.parquet(f"{out}/daily"))
+
+
+def tax_shortfall_audit(spark: SparkSession, base_dir: str, fiscal_year: int = 2024, quarter: int = 2) -> DataFrame:
+    """Transactions of one quarter with too little tax withheld; only that quarter's day folders are read."""
+    t = Tables(spark, base_dir)
+    days = F.col("date_sk").between(fiscal_year * 10_000 + quarter * 300 - 199, fiscal_year * 10_000 + quarter * 300 + 31)
+    return tax.tax_shortfalls(fact_write_partitioned(spark, base_dir).where(days), t.customers, t.tax_rates)
+
+
+def residency_tax_restatement(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tax per quarter and residency before and after customer profiles revealed earlier or missed moves."""
+    t = Tables(spark, base_dir)
+    return tax.residency_restatement(t.fact, t.customers, customer_dim_update(spark, base_dir, out_dir=out_dir), t.tax_rates)
+
+
+def structuring_review(spark: SparkSession, base_dir: str, limit: Decimal = Decimal(10_000),
+                       span: timedelta = timedelta(hours=24)) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return structuring.structuring_review(t.fact, t.customers, limit, span)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from remitlake.operators import kyc, privacy
 from remitlake.plans.privacy import erasure_store_purge
 from remitlake.sources.tables import Tables
+from tests.helpers import plan
 
 
 def test_messages_of_erased_customers(spark, sf01):
@@ -37,3 +38,25 @@ def test_stores_after_purge(spark, sf01):
     assert left.where(F.upper(F.trim("customer_id")).isin(named)).count() == 0
     text = left.select(F.regexp_extract(F.col("payload").cast("string"), '"customerId": *"([^"]+)"', 1).alias("id"))
     assert text.where(F.upper(F.trim("id")).isin(named)).count() == 0
+
+
+def test_returned_ciphertext_decrypts_to_the_tokens(spark, sf01):
+    from remitlake.operators.privacy import decrypt_columns
+    from remitlake.plans import privacy
+    key = "0123456789abcdef0123456789abcdef"  # made up for the test
+    got = privacy.encrypt_pii_columns(spark, sf01, key)
+    columns = ["customer_sk", *privacy.TOKEN_COLUMNS]
+    assert got.where("NOT round_trip_ok").count() == 0
+    assert got.join(Tables(spark, sf01).customers.select(*columns), columns).count() < got.count() / 2
+    back = decrypt_columns(got, privacy.TOKEN_COLUMNS, key).select(*columns)
+    assert back.exceptAll(Tables(spark, sf01).customers.select(*columns)).count() == 0
+
+
+def test_impact_report_counts_stored_rows(spark, sf01):
+    from tests.conftest import duck
+    got = {r.request_id: (r.matched_id, r.versions, r.fact_rows) for r in plan("erasure_impact_report")(spark, sf01).collect()}
+    expected = duck(sf01).execute("""
+        SELECT request_id, any_value(c.customer_id), count(DISTINCT c.customer_sk), count(f.customer_sk)
+        FROM erasure_requests e LEFT JOIN customer_versions c ON c.customer_id = upper(trim(e.customer_id))
+        LEFT JOIN remit_fact f USING (customer_sk) GROUP BY request_id""").fetchall()
+    assert got == {r[0]: r[1:] for r in expected}
