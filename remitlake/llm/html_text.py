@@ -29,17 +29,33 @@ INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins
 span strike strong sub sup time tt u var wbr""".split())
 ARTICLES = {"article", "main"}
 SECTIONS = set("html body main article section div td".split())
-# Words in an element's class, id or role that mark it as something other than the article.
-# "with-sidebar" and the like describe a page's layout.
-OTHER = re.compile(r"""(?:^|\s|(?<!\bwith)(?<!\bhas)(?<!\bno)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|comments?|replies|respond|disqus|cookies?|consent|gdpr
-|notices?|alerts?|popup|modal|overlay|sidebar|aside|complementary|widgets?|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer
-|contentinfo|social|share|sharing|newsletter|subscribe|signup|login|search|related|recommended|pagination|pager|toolbar)(?:$|[\s_-])""",
-                   re.I | re.X)
+# Words in an element's class, id or role that mark it as something other than the article, and words that
+# may stand beside them: "share-buttons" is marked, "share-price" isn't, and "with-sidebar" describes a layout.
+OTHER = set("""ad ads banner replies reply respond responses disqus cookie cookies consent gdpr notice notices alert alerts popup modal
+overlay sidebar aside complementary menu nav navbar navigation masthead footer contentinfo social share sharing newsletter
+subscribe signup login search related recommended pagination pager toolbar""".split())
+OTHER_STARTS = ("advert", "breadcrumb", "comment", "promo", "sponsor", "widget")
+BESIDE = set("""article articles area bar block blog body bottom box buttons button col container entry footer form global group icons inner
+item items left links list main outer page panel post posts primary reader readers right row secondary section site thread top
+user users wrap wrapper""".split())
+SITE_HEADER = BESIDE - set("article articles blog body entry post posts section".split())
 PUNCTUATION = re.compile(r"[.,;:!?…。、，！？]")
 CLOSES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}, "option": {"select"}}
 LEAST = 0.2  # share of the best value that content reaches
 
 
+def marked_other(names: str) -> bool:
+    """True when one of the names consists of words for something else than the article."""
+    for name in names.lower().split():
+        words = [w for w in re.split("[-_]+", name) if len(w) > 1 and not w.isdigit()]
+        other = [w in OTHER or w.startswith(OTHER_STARTS) for w in words]
+        if any(other) and all(o or w in BESIDE for o, w in zip(other, words)):
+            return True
+        if "header" in words and all(w == "header" or w in SITE_HEADER for w in words):
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Text blocks of a page in page order, with their paths and how many elements around them are
     marked as something else by name. Only an article inside such elements has blocks there.
@@ -64,12 +80,12 @@ class _Blocks(HTMLParser):
         inside_article = any(t in ARTICLES for t, *_ in self.open)
         names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
         # Within an article, headers hold its title.
-        marked = bool(OTHER.search(re.sub("header", "", names, flags=re.I) if inside_article else names))
+        marked = marked_other(re.sub("header", "", names, flags=re.I) if inside_article else names)
         _, skipped, marks, _ = self.open[-1] if self.open else ("", "", 0, "")
         if tag in ARTICLES:
             skipped = "" if skipped == "name" and not marked else skipped
-        elif tag == "header" and inside_article:
-            pass
+        elif tag == "header" and not marked and (inside_article or any(t not in ("html", "body") for t, *_ in self.open)):
+            pass  # the title of a section; a site's own header stands at the top or outside the content
         elif tag in SKIPPED:
             skipped = "tag"
         elif marked and tag not in ("html", "body"):
@@ -155,30 +171,37 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = _own(parser.blocks)
-    chars, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in blocks:
-        chars[path] += len(text)
-        marks[path] += len(PUNCTUATION.findall(text))
-        count[path] += 1
-    article = {p: _article(p) for p in count}
-    section = {p: article[p] or p[: max((i + 1 for i, t in enumerate(p) if t.split()[0] in SECTIONS), default=0)] for p in count}
-    within = defaultdict(list)
-    for path, top in section.items():
-        within[top].append(path)
-
-    def smooth(total: dict, path: tuple) -> float:
-        """The path's own ratio, averaged with that of all paths in its section."""
-        near = within[section[path]]
-        return (total[path] / count[path] + sum(total[p] for p in near) / sum(count[p] for p in near)) / 2
-
-    value = {p: smooth(chars, p) * (1 + smooth(marks, p)) * (4 if article[p] else 1) for p in count}
+    paths: dict[tuple[str, ...], int] = {}
+    place = [paths.setdefault(path, len(paths)) for path, _ in blocks]
+    chars, marks, count = ([0] * len(paths) for _ in range(3))
+    for at, (_, text) in zip(place, blocks):
+        chars[at] += len(text)
+        marks[at] += len(PUNCTUATION.findall(text))
+        count[at] += 1
+    article = [_article(p) for p in paths]
+    names: dict[tuple[str, ...], int] = {}
+    section = [names.setdefault(top or p[: max((i + 1 for i, t in enumerate(p) if t.split()[0] in SECTIONS), default=0)], len(names))
+               for p, top in zip(paths, article)]
+
+    def ratios(total: list[int]) -> list[float]:
+        """Each path's own ratio, averaged with that of all paths in its section."""
+        sums = [[0, 0] for _ in names]
+        for at, near in enumerate(section):
+            sums[near][0] += total[at]
+            sums[near][1] += count[at]
+        return [(total[at] / count[at] + sums[near][0] / sums[near][1]) / 2 for at, near in enumerate(section)]
+
+    value = [c * (1 + m) * (4 if top else 1) for c, m, top in zip(ratios(chars), ratios(marks), article)]
     # Lengths multiply with punctuation, so the share is taken of the root.
-    best = max(value.values(), default=0) ** 0.5
-    content = {p: chars[p] for p in count if value[p] ** 0.5 >= LEAST * best}
-    whole = {article[p] for p in content} - {None}
-    centre = _centre(content)
-    kept = {p for p in count if p in content or article[p] in whole or p[: len(centre)] == centre}
-    return "\n\n".join(text for path, text in blocks if path in kept)
+    best = max(value, default=0) ** 0.5
+    content = {at for at, v in enumerate(value) if v ** 0.5 >= LEAST * best}
+    whole = {article[at] for at in content} - {None}
+    kept = {at for at, top in enumerate(article) if at in content or top in whole}
+    if not whole:  # without an article: the section with most content, and whatever has the tags of content
+        centre = _centre({p: chars[at] for p, at in paths.items() if at in content})
+        tags = {tuple(t.split()[0] for t in p) for p, at in paths.items() if at in content}
+        kept |= {at for p, at in paths.items() if p[: len(centre)] == centre or tuple(t.split()[0] for t in p) in tags}
+    return "\n\n".join(text for at, (_, text) in zip(place, blocks) if at in kept)
 
 
 def extract_text(df: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html") -> DataFrame:

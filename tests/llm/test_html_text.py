@@ -29,6 +29,14 @@ PAGES = [
     (f"<div class=search-page><article><p>{STORY}</p></article></div><nav><article>{STORY}</article></nav>", [STORY]),
     (f"<div class='layout has-sidebar'><div class=post>{STORY}</div></div><div class=comments><article class=comment>{STORY}</article></div>", [STORY]),
     (f"<article><p>{STORY}<p>Left <b class=ad>open<p>{STORY}</article>", [STORY, "Left", STORY]),
+    # Names that only begin like those of something else, comments under other names, and titles in headers.
+    (f"<article><p>{STORY}</p><p class=share-price>7.10</p><div class='search-term x'>ferry</div><div class=share-buttons>Share it</div></article>",
+     [STORY, "7.10", "ferry"]),
+    (f"<body><header>Site</header><div class=post><header><h1>Dusk</h1></header><p>{STORY * 2}</p><div class=commentlist><p>{STORY}</p></div>"
+     f"<div class=reader-responses><p>{STORY}</p></div></div>", ["Dusk", STORY * 2]),
+    (f"<body><div class=post-header>Dusk</div><div class=site-header>Site</div><div class=b><p>{STORY * 3}</p></div><div class=c><p>Short end.</p></div>",
+     [STORY * 3, "Short end."]),
+    (f"<div class=post><div class=post-header><h1>Dusk</h1></div><p>{STORY}</p></div>", ["Dusk", STORY]),
     ("", []), (None, []), ("<nav>Home</nav>", []), ("<p", []), (STORY, [STORY]), ("<div>" * 3000 + STORY, [STORY]),
 ]
 
@@ -48,3 +56,18 @@ def test_articles_of_real_pages(spark, sf01, data_root):
             blocks = re.split("</?(?:p|h1)>", inside[1]) if inside else []
             want = [" ".join(html.unescape(re.sub("</?b>", "", b.replace("<br>", " "))).split()) for b in blocks]
             assert html_text.main_text(page["html"]) == "\n\n".join(b for b in want if b)
+
+
+def test_time_grows_with_the_page():
+    from time import process_time
+    start = process_time()
+    assert html_text.main_text("<article>" + "<div>x" * 2000).count("x") == 2000
+    assert process_time() - start < 5
+
+
+def test_empty_repeated_and_long_pages(spark):
+    rows = [(1, "u", "<p>" + "word, " * 200_000, 5), (1, "u", f"<p>{STORY}", 5), (1, "u", f"<p>{STORY}", 5), (None, None, None, 5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    got = sorted((len(r.text), r.page_id) for r in html_text.extract_text(pages).collect())
+    assert got == [(0, None), (len(STORY), 1), (len(STORY), 1), (1_199_999, 1)]
+    assert html_text.extract_text(pages.where("false")).count() == 0
