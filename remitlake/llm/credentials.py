@@ -2,7 +2,7 @@
 
 Fixed patterns find the known kinds of credentials. Their values, labelled by kind, form a prefix tree
 over character classes; states whose outgoing frequencies don't differ significantly are merged, which
-leaves a small probabilistic automaton per kind. Every other long token with letters and digits is then
+leaves a small probabilistic automaton per kind. Every other token with letters and digits is then
 scored by the likelihood of its format, and reported when it looks like the labelled values.
 """
 
@@ -28,9 +28,10 @@ KINDS = [
 ]
 # Literal text that a match must hold, in lower case: most texts hold none, and skip the pattern.
 NEEDED = {"assign": ["password", "passwd", "secret", "token", "apikey", "api_key"], "access": ["akia"]}
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Whole runs of the characters that labelled values have, as short as those, with a letter and a digit.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{6,}")
 SAMPLE = 2000  # labelled values per kind that the automata are learned from
-LONGEST = 256  # characters of a labelled value
+LONGEST = 256  # characters of a value that they are learned from
 
 
 @dataclass
@@ -141,8 +142,10 @@ def known(text: str) -> list[tuple[int, int, str, str]]:
     return [(start, end, kind, value) for start, _, end, kind, value in sorted(found)]
 
 
-def learn_formats(df: DataFrame, text_col: str = "text", sample: int = SAMPLE) -> dict[str, Automaton]:
-    """An automaton per kind with at least 20 distinct values, from at most `sample` values of each.
+def learn_formats(df: DataFrame, text_col: str = "text", sample: int = SAMPLE,
+                  longest: int = LONGEST) -> dict[str, Automaton]:
+    """An automaton per kind with at least 20 distinct values, from at most `sample` values of each
+    of up to `longest` characters.
 
     The values are those with the smallest hashes, so a rerun learns the same.
     """
@@ -150,7 +153,7 @@ def learn_formats(df: DataFrame, text_col: str = "text", sample: int = SAMPLE) -
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = sorted({(k, v) for t in batch[0] for _, _, k, v in known(t.as_py() or "") if len(v) <= LONGEST})
+            values = sorted({(k, v) for t in batch[0] for _, _, k, v in known(t.as_py() or "") if len(v) <= longest})
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in values], pa.string()) for i in (0, 1)], ["kind", "value"])
 
     folder = work_dir(spark, "credentials")
@@ -166,10 +169,12 @@ def learn_formats(df: DataFrame, text_col: str = "text", sample: int = SAMPLE) -
 def scan(text: str, formats: dict[str, Automaton]) -> list[tuple[int, int, str]]:
     """Start, end and kind of all secrets: those known, and tokens of a learned format (`like-<kind>`)."""
     spans = [(start, end, kind) for start, end, kind, _ in known(text)]
-    more = []
+    more, at, reach = [], 0, 0
     for m in CANDIDATE.finditer(text) if formats else ():
         value = m[0]
-        if value.isalpha() or value.isdigit() or any(s < m.end() and m.start() < e for s, e, _ in spans):
+        while at < len(spans) and spans[at][0] < m.end():  # both are in order of their starts
+            reach, at = max(reach, spans[at][1]), at + 1
+        if reach > m.start():
             continue
         scores = {kind: a.score(value) - a.least for kind, a in formats.items()}
         best = max(scores, key=scores.get)
