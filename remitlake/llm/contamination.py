@@ -108,8 +108,11 @@ class Passages:
         item, band = shared // size, shared % size
         enough = times >= self.bound[item]
         found = []
-        for i, b in zip(item[enough].tolist(), band[enough].tolist()):
-            within = np.flatnonzero((items == i) & ((bands == b) | (bands == b + 1)))
+        order = np.argsort(items, kind="stable")
+        first, last = (np.searchsorted(items[order], item[enough], side) for side in ("left", "right"))
+        for i, b, low, high in zip(item[enough].tolist(), band[enough].tolist(), first.tolist(), last.tolist()):
+            hits = order[low:high]
+            within = hits[(bands[hits] == b) | (bands[hits] == b + 1)]
             if len(distinct(places[within])[0]) < self.bound[i]:
                 continue  # some were one q-gram that the text repeats
             k, passage = int(self.edits[i]), self.texts[i]
