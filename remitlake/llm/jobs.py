@@ -60,7 +60,8 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and whether it is the one to keep."""
-    return near_dups.near_duplicates(read_table(spark, folder, "documents"))
+    groups = near_dups.near_duplicates(read_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
