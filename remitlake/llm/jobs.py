@@ -17,7 +17,7 @@ from remitlake.sources.tables import read_table
 
 
 def fold(modulus: int, remainder: int) -> Column:
-    """True for the rows whose document id falls into the given fold."""
+    """True for the rows whose document id falls into the given fold, NULL without an id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder
 
 
