@@ -81,3 +81,22 @@ def test_quality_log_counts_the_archive_when_there_are_many_groups(spark, sf01,
     whole = bag(loading.feed_quality_log(spark, sf01).collect())
     monkeypatch.setattr(loading, "OBSERVED", 5)
     assert bag(loading.feed_quality_log(spark, sf01).collect()) == whole
+
+
+def test_approximate_percentiles_are_close_in_rank(spark, sf01):
+    values = defaultdict(list)
+    for day, latency in Tables(spark, sf01).fact.where("processing_latency_ms IS NOT NULL").selectExpr(
+            "to_date(ingestion_timestamp)", "processing_latency_ms").collect():
+        values[day].append(latency)
+
+    def close(day, found, k):
+        members = sorted(values[day])
+        rank = -(-len(members) * k // 100)
+        first, last = bisect.bisect_left(members, found) + 1, bisect.bisect_right(members, found)
+        return first <= last and first - 0.01 * len(members) <= rank <= last + 0.01 * len(members)
+
+    rows = operations.latency_sla(spark, sf01).collect()
+    assert len(rows) == 8
+    for r in rows:
+        assert close(r.query_date, r.p50_latency_ms, 50) and close(r.query_date, r.p95_latency_ms, 95) and close(r.query_date, r.p99_latency_ms, 99)
+    assert close(max(values), operations.latency_p99_today(spark, sf01).first()[0], 99)

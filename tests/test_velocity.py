@@ -45,6 +45,22 @@ def test_hour_count_matches_plain_window(spark):
     assert bag(got.collect()) == bag(plain.select(*got.columns).collect())
 
 
+def test_a_busy_hour_costs_as_much_as_its_rows(spark):
+    """A hundred thousand made-up rows of one customer within fifty minutes; a sliding frame would take minutes."""
+    rows = spark.range(100_000).select(F.lit(1).alias("customer_sk"), "id", F.timestamp_millis(1_717_200_000_000 + F.col("id") * 30).alias("ingestion_timestamp"))
+    got = trailing_hour_count(rows)
+    assert got.where(F.col("tx_count_last_hour") != F.col("id") + 1).count() == 0 and got.count() == 100_000
+
+
+def test_loading_never_groups_the_stored_keys(spark):
+    from remitlake.operators.loading import distinct_keys
+    rows, stored = (spark.range(n).select(F.col("id").cast("string").alias("transaction_id"), F.col("id").alias("transaction_sk"))
+                    for n in (10, 1_000_000))
+    plan = distinct_keys(rows, stored)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.index("Aggregate [transaction_sk"):]
+    assert "1000000" in plan and "LeftSemi" in plan and "1000000" not in grouped[:grouped.index("Range")]
+
+
 def test_plans_have_no_python_or_cartesian_steps(spark, sf01):
     from tests.helpers import plan
     for name in ["customer_velocity", "high_risk_alerts", "fraud_pareto", "fraud_features_point_in_time",
