@@ -74,9 +74,10 @@ def fraud_model_monthly_retrain(spark: SparkSession, base_dir: str, as_of: datet
                                 F.count(F.lit(1)).alias("rows"), F.count_if(F.col("fraud_label") == 1).alias("positives"))
         if known.classes < 2:
             return counts, None
-        fitted = model.train(training)
-        fitted.write().overwrite().save(f"{out}/models/{month:%Y-%m}")
-        return counts, model.score(fitted, evaluation).withColumn("month", F.lit(month))
+        path = f"{out}/models/{month:%Y-%m}"
+        model.train(training).write().overwrite().save(path)
+        # A model read back no longer holds on to its training run, which can't be sent to tasks.
+        return counts, model.score(PipelineModel.load(path), evaluation).withColumn("month", F.lit(month))
 
     with ThreadPoolExecutor(4) as pool:  # models don't depend on each other, so their jobs share the cluster
         counts, scored = zip(*pool.map(one_month, bounds))
