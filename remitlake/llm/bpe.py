@@ -25,6 +25,10 @@ PIECE = 1 << 15
 # Parts of a text that no token crosses: a word of plain letters and digits before punctuation or white space,
 # or anything else up to the next white space; each with the single space or line break before it.
 WORD = re.compile(r"[ \n]?(?:[0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?\s]|$)|\S+)")
+# The same for lower-case Latin-1 text, without the white space.
+BARE_WORD = re.compile(r"[0-9a-zß-öø-ÿ]+(?=[.,;:!?\t-\r \x85\xa0]|$)|[^\t-\r \x85\xa0]+")
+WIDE = re.compile(r"[^\x00-\xff]")
+UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
 WINDOW = 32
 
 
@@ -115,22 +119,34 @@ def _packed(ids) -> bytes:
 class WordEncoder:
     """Encodes texts word by word and remembers the words, as most occur again and again.
 
-    Texts that WORD doesn't cover, as they have two white space characters in a row, are encoded as a whole.
+    Where the vocabulary ignores case and white space, a word counts as the same in upper and lower case and at
+    any place. Texts that WORD doesn't cover, as they have two white space characters in a row, are encoded as a whole.
     """
 
     def __init__(self, tokenizer, limit: int = 1 << 25):
         self.tokenizer, self.limit = tokenizer, limit
         self.known: dict[str, bytes] = {}
         self.size = 0
+        self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        spaces = "\t\n\v\f\r \x85\xa0"
+        self.folds = self._whole([space + c + space for space in spaces for c in UPPER]) == self._whole([*UPPER.lower()] * len(spaces))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _words(self, text: str) -> list[str]:
+        """Parts of a text whose tokens, one after the other, are those of the text."""
+        if self.folds and (text.isascii() or not WIDE.search(text)):
+            lower = text.lower()
+            if not any(token.lower() in lower for token in self.special):
+                return BARE_WORD.findall(lower)
+        words = WORD.findall(text)
+        return words if sum(map(len, words)) == len(text) else [text]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         if self.size > self.limit:
             self.known, self.size = {}, 0
-        split = [WORD.findall(text) for text in texts]
-        split = [words if sum(map(len, words)) == len(text) else [text] for text, words in zip(texts, split)]
+        split = [self._words(text) for text in texts]
         new = list(set().union(*split).difference(self.known))
         self.known.update(zip(new, self._whole(new)))
         self.size += sum(map(len, new))

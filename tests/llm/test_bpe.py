@@ -33,8 +33,9 @@ def test_joined_pieces_equal_the_whole(name):
 def test_words_one_by_one_equal_the_whole(name):
     tokenizer, chance = bpe._loaded(vocabulary(name)), random.Random(6)
     words = bpe.WordEncoder(tokenizer, limit=500)
-    for _ in range(40):
-        texts = ["".join(chance.choice([*MIXED, " ", " ", "\u00a0", "\u0301"]) for _ in range(chance.randint(0, 30))) for _ in range(9)]
+    latin = [*map(chr, range(256)), "The", "END", "'S", "'ll", "<|ENDOFTEXT|>", "<|endoftext|>", ". ", "  "]
+    for i in range(400):
+        texts = ["".join(chance.choice(latin if i % 2 else [*MIXED, " ", " ", "\u00a0", "\u0301"]) for _ in range(chance.randint(0, 30))) for _ in range(9)]
         whole = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == whole
 
