@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.config import day_bounds, today_of
-from remitlake.functions.columns import in_day, is_alert
+from remitlake.functions.columns import is_alert
+from remitlake.functions.days import during
 from remitlake.operators.velocity import trailing_hour_count
 
 ALERT_COLUMNS = ["transaction_id", "customer_sk", "cpf_token", "current_residency_cd", "amount_eur",
@@ -38,7 +39,7 @@ def alert_candidates(fact: DataFrame, customers: DataFrame, start: datetime | No
     """Alert rows of current customers, optionally within [start, end); copies stay separate."""
     rows = fact.where(is_alert("fraud_score"))
     if start is not None:
-        rows = rows.where(in_day("ingestion_timestamp", start, end))
+        rows = during(rows, start, end)
     rows = rows.select("transaction_id", "customer_sk", "amount_eur", "fraud_score", "fraud_reason",
                        "ingestion_timestamp")
     return rows.join(current_versions(customers), "customer_sk")
@@ -72,7 +73,7 @@ def high_risk_alerts(fact: DataFrame, customers: DataFrame, as_of: datetime | No
     if limit:  # the order doesn't depend on the count, so only the rows shown are counted for
         candidates = candidates.orderBy(*order).limit(limit)
     keys = candidates.select("customer_sk").distinct()
-    window_rows = (fact.where(in_day("ingestion_timestamp", start - timedelta(hours=1), end))
+    window_rows = (during(fact, start - timedelta(hours=1), end)
                    .select("customer_sk", "ingestion_timestamp")
                    .join(keys, "customer_sk", "left_semi"))
     return flag_alerts(candidates, window_rows).orderBy(*order)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from remitlake.config import as_utc, day_start, today_of
 from remitlake.functions.columns import day_bucket, is_alert, ts_lit
+from remitlake.functions.days import during
 
 FEATURE_COLUMNS = ["fraud_label", "amount_eur", "amount_brl", "fx_rate", "hour_of_day", "day_of_week",
                    "origin_country", "destination_country", "domestic_flag", "current_residency_cd",
@@ -54,7 +55,7 @@ def _recent_rows(fact: DataFrame, customers: DataFrame, as_of: datetime | None,
     start = day_start(today_of(as_of) - timedelta(days=days_back))
     current = customers.where(F.col("valid_to").isNull()).select(
         "customer_sk", "current_residency_cd", F.col("valid_from").alias("_valid_from"))
-    rows = fact.where(F.col("ingestion_timestamp") >= ts_lit(start)).select(
+    rows = during(fact, start).select(
         "customer_sk", "ingestion_timestamp", "fraud_score", "amount_eur", "amount_brl", "fx_rate",
         "origin_country", "destination_country", "kyc_verified", "pci_compliant")
     return rows.join(current, "customer_sk")

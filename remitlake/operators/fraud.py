@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.config import day_bounds, day_start, today_of
-from remitlake.functions.columns import (count_alerts, in_day, is_alert, ratio_half_up,
-                                         mean_half_up, round_half_up, safe_ratio, ts_lit)
+from remitlake.functions.columns import (count_alerts, is_alert, ratio_half_up,
+                                         mean_half_up, round_half_up, safe_ratio)
+from remitlake.functions.days import during
 
 
 def _since(fact: DataFrame, as_of: datetime | None, days_back: int) -> DataFrame:
     """Rows whose UTC ingestion date is today minus `days_back` or later, with no upper bound."""
     start = day_start(today_of(as_of) - timedelta(days=days_back))
-    return fact.where(F.col("ingestion_timestamp") >= ts_lit(start))
+    return during(fact, start)
 
 
 def _today(fact: DataFrame, as_of: datetime | None) -> DataFrame:
     start, end = day_bounds(today_of(as_of))
-    return fact.where(in_day("ingestion_timestamp", start, end))
+    return during(fact, start, end)
 
 
 def corridor_fraud_trend(fact: DataFrame, as_of: datetime | None = None, days_back: int = 30,

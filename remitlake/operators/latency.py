@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlake.config import day_bounds, day_start, today_of
-from remitlake.functions.columns import in_day, ts_lit
+from remitlake.functions.days import during
 
 SLA_MS = 1000
 SLA_MET = "✅ SLA_MET"
@@ -54,7 +54,7 @@ def latency_sla(fact: DataFrame, as_of: datetime | None = None, exact: bool = Fa
                 days_back: int = 7) -> DataFrame:
     """Daily p50/p95/p99 latency from today minus `days_back` onward, newest first."""
     start = day_start(today_of(as_of) - timedelta(days=days_back))
-    rows = (fact.where(F.col("ingestion_timestamp") >= ts_lit(start))
+    rows = (during(fact, start)
             .select(F.to_date("ingestion_timestamp").alias("query_date"), "processing_latency_ms"))
     totals = rows.groupBy("query_date").agg(F.count(F.lit(1)).alias("total_transactions"))
     if exact:
@@ -77,7 +77,7 @@ def latency_sla(fact: DataFrame, as_of: datetime | None = None, exact: bool = Fa
 def latency_p99_today(fact: DataFrame, as_of: datetime | None = None, exact: bool = False) -> DataFrame:
     """One row: today's 99th-percentile latency (NULL when today has none)."""
     start, end = day_bounds(today_of(as_of))
-    rows = fact.where(in_day("ingestion_timestamp", start, end)).select("processing_latency_ms")
+    rows = during(fact, start, end).select("processing_latency_ms")
     if exact:
         with_key = rows.withColumn("_g", F.lit(0))
         pct = exact_percentiles(with_key, ["_g"], "processing_latency_ms", (99,))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlake.config import as_utc, day_bounds, day_start, today_of
-from remitlake.functions.columns import in_day, safe_ratio, ts_lit
+from remitlake.functions.columns import safe_ratio, ts_lit
+from remitlake.functions.days import during
 
 RULE_SCHEMA = "rule string, total bigint, failed bigint, pass_rate double, threshold double, passed boolean"
 
@@ -101,7 +102,7 @@ def volume_completeness(fact: DataFrame, as_of: datetime | None = None, expected
     else:
         raise ValueError(f"period must be 'day' or 'month', not {period!r}")
     n = F.count_if(F.col("transaction_id").isNotNull())
-    return (fact.where(in_day("ingestion_timestamp", start, end))
+    return (during(fact, start, end)
             .agg(n.alias("n"))
             .select((F.try_divide(F.col("n").cast("double"), F.lit(float(expected))) > F.lit(ratio))
                     .alias("passes_check")))

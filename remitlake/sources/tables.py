@@ -9,8 +9,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from remitlake.config import prepare
+from remitlake.functions.days import stored_by_day
 
 FACT = "remit_fact"
 CUSTOMERS = "customer_versions"
@@ -45,7 +48,11 @@ class Tables:
 
     @property
     def fact(self) -> DataFrame:
-        return self[FACT]
+        """The transaction fact, one Parquet dataset or folders by day as `save_fact_table` writes them."""
+        fact = self[FACT]
+        # Days read from folder names are int; stored in the files they are bigint.
+        by_day = fact.schema["date_sk"].dataType == IntegerType()
+        return stored_by_day(fact.withColumn("date_sk", F.col("date_sk").cast("long"))) if by_day else fact
 
     @property
     def customers(self) -> DataFrame:
