@@ -3,7 +3,7 @@
 A text that holds a passage of n characters with at most k edits shares at least n - q + 1 - k * q of
 its q-grams, on diagonals (place in the text minus place in the passage) at most k apart. Shared
 q-grams are counted in overlapping bands of diagonals, bands that reach the bound are kept, and an
-alignment within the band decides.
+alignment within the band decides. Short passages have shorter q-grams, so that the bound is one at least.
 """
 
 from __future__ import annotations
@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 from remitlake.llm.schemas import extended, sliced
 from remitlake.llm.words import LOWER, distinct, mix
 
-Q = 8
+Q = 8  # the longest q-grams
 EDITS = 0.1  # edits allowed per character of a passage
 ITEM_BYTES = 8 << 20  # passages that a task holds at a time; larger benchmarks are searched in turns
 PIECE = 1 << 20  # characters of a text that are searched together
+SHORT_PIECE = 1 << 16  # for shorter q-grams, which texts hold more often
 BITS = 20
 _STEP = np.uint64(0x100000001B3)
-_STEP2, _STEP4 = _STEP ** np.uint64(2), _STEP ** np.uint64(4)
 _HIT = np.int64(1 << 40)  # one edit, above any place in a piece
 
 
@@ -34,13 +34,30 @@ def letters(text: bytes | None) -> np.ndarray:
     return np.frombuffer(b" ".join((text or b"").translate(LOWER).split()).decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
 
 
-def qgrams(chars: np.ndarray) -> np.ndarray:
-    """One hash for each run of eight characters."""
-    if len(chars) < Q:
+def qgrams(chars: np.ndarray, q: int = Q) -> np.ndarray:
+    """One hash for each run of q characters, put together from runs of one, two, four and so on."""
+    n = len(chars) - q + 1
+    if n <= 0:
         return np.zeros(0, np.uint64)
-    two = chars[:-1].astype(np.uint64) * _STEP + chars[1:]
-    four = two[:-2] * _STEP2 + two[2:]
-    return mix(four[:-4] * _STEP4 + four[4:])
+    part, total, width, done = chars.astype(np.uint64), None, 1, 0
+    while True:
+        if q & width:
+            own = part[done: done + n]
+            total = own if total is None else total * _STEP ** np.uint64(width) + own
+            done += width
+        if done == q:
+            return mix(total)
+        part = part[:-width] * _STEP ** np.uint64(width) + part[width:]
+        width *= 2
+
+
+def edits_allowed(length: int) -> int:
+    return int(length * EDITS)
+
+
+def gram_width(length: int) -> int:
+    """The longest q, up to Q, of which a passage with the most edits still shares a q-gram."""
+    return min(Q, length // (edits_allowed(length) + 1))
 
 
 def align(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) -> tuple[int, int, int] | None:
@@ -68,16 +85,16 @@ def align(item: np.ndarray, text: np.ndarray, low: int, high: int, most: int) ->
 
 @dataclass
 class Passages:
-    """Passages with an index of their q-grams."""
+    """Passages with an index of their q-grams, of a width that suits them all."""
     ids: list
     texts: list[np.ndarray]
+    q: int = Q
 
     def __post_init__(self):
         lengths = np.array([len(t) for t in self.texts], np.int64)
-        # Beyond (n - q) / q edits no q-gram needs to be shared, so short passages are allowed fewer.
-        self.edits = np.maximum(np.minimum((lengths * EDITS).astype(np.int64), (lengths - Q) // Q), 0)
-        self.bound = lengths - Q + 1 - self.edits * Q
-        grams = [qgrams(t) for t in self.texts]
+        self.edits = np.array([edits_allowed(n) for n in lengths.tolist()], np.int64)
+        self.bound = lengths - self.q + 1 - self.edits * self.q
+        grams = [qgrams(t, self.q) for t in self.texts]
         flat = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
@@ -89,7 +106,7 @@ class Passages:
         self.longest = int((lengths + self.edits).max(initial=0))
 
     def _search(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
-        grams = qgrams(text)
+        grams = qgrams(text, self.q)
         at = np.flatnonzero(self.seen[grams >> np.uint64(64 - BITS)])
         gram = np.searchsorted(self.grams, grams[at])
         same = self.grams[np.minimum(gram, len(self.grams) - 1)] == grams[at]
@@ -130,9 +147,10 @@ class Passages:
     def search(self, text: np.ndarray) -> list[tuple[int, int, int, int]]:
         """Item, start, end and edits of every place that holds a passage; where places of one item
         overlap, the one with fewest edits."""
-        found, step = set(), PIECE - self.longest
+        piece = PIECE if self.q == Q else SHORT_PIECE
+        found, step = set(), piece - self.longest
         for start in range(0, max(1, len(text) - self.longest), max(step, self.longest + 1)):
-            found |= {(i, s + start, e + start, k) for i, s, e, k in self._search(text[start: start + max(PIECE, 2 * self.longest + 1)])}
+            found |= {(i, s + start, e + start, k) for i, s, e, k in self._search(text[start: start + max(piece, 2 * self.longest + 1)])}
         kept: list[tuple[int, int, int, int]] = []
         for hit in sorted(found, key=lambda x: (x[0], x[1], x[3])):
             last = kept[-1] if kept else None
@@ -144,14 +162,23 @@ class Passages:
         return kept
 
 
+def by_width(ids: list, texts: list[np.ndarray], shortest: int) -> list[Passages]:
+    """Indexes of the passages that have at least `shortest` characters, one per width of q-grams."""
+    groups: dict[int, list[int]] = {}
+    for i, text in enumerate(texts):
+        if len(text) >= max(1, shortest):
+            groups.setdefault(gram_width(len(text)), []).append(i)
+    return [Passages([ids[i] for i in group], [texts[i] for i in group], q) for q, group in sorted(groups.items())]
+
+
 def contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+                 item_col: str = "item_id", item_text_col: str = "text", shortest: int = 8) -> DataFrame:
     """One row for each place where a text holds a benchmark passage, exactly or with few edits.
 
     Returns the id, `item_id`, `edits`, and `start` and `end` in characters of the text once A-Z are
     lower-cased and white space is reduced to single spaces. One edit is allowed for each ten characters.
-    Passages shorter than eight characters say too little and are never found; null and empty texts hold
-    nothing. Rows that repeat an id each give their own results; other input columns are ignored.
+    A passage of fewer than `shortest` characters, such as a one-word answer, says nothing about a text that holds
+    it and isn't searched for, unless `shortest` is set lower. Null and empty texts hold nothing. Rows that repeat an id each give their own results; other input columns are ignored.
     """
     spark = df.sparkSession
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).cast("binary").alias("text")).where("text IS NOT NULL")
@@ -163,17 +190,18 @@ def contaminated(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     for turn in range(turns):
         rows = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(turns)) == turn).orderBy("item", "text").collect()
         held = spark.sparkContext.broadcast([(r["item"], bytes(r["text"])) for r in rows])
-        result = result.unionByName(texts.mapInArrow(_finder(held, id_col), shape))
+        result = result.unionByName(texts.mapInArrow(_finder(held, id_col, shortest), shape))
     return result
 
 
-def _finder(held, id_col: str):
+def _finder(held, id_col: str, shortest: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages([i for i, _ in held.value], [letters(t) for _, t in held.value])
+        indexes = by_width([i for i, _ in held.value], [letters(t) for _, t in held.value], shortest)
         for batch in sliced(batches):
-            hits = [(row, *hit) for row, text in enumerate(batch["__text"]) for hit in passages.search(letters(text.as_py()))]
+            hits = [(row, passages.ids[item], *place) for row, text in enumerate(letters(t.as_py()) for t in batch["__text"])
+                    for passages in indexes for item, *place in passages.search(text)]
             row, item, start, end, edits = zip(*hits) if hits else [()] * 5
             yield pa.RecordBatch.from_arrays([
-                batch[0].take(pa.array(row, pa.int64())), pa.array([passages.ids[i] for i in item], pa.int64()), pa.array(edits, pa.int32()),
+                batch[0].take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), pa.array(edits, pa.int32()),
                 pa.array(start, pa.int64()), pa.array(end, pa.int64())], [id_col, "item_id", "edits", "start", "end"])
     return find

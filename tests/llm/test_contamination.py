@@ -34,6 +34,22 @@ def test_finds_all_within_the_budget_and_none_beyond():
         assert found.get(which) == (edits if edits <= passages.edits[which] else None)
 
 
+def test_short_passages_have_the_same_budget():
+    """Made-up passages of 1 to 45 characters, with edits, against the full table."""
+    rng = random.Random(8)
+    items = ["".join(rng.choice("abcde ") for _ in range(n)).replace(" ", "x", n == 1) for n in range(1, 46)]
+    items = [" ".join(t.split()) or "x" for t in items]
+    indexes = contamination.by_width(items, [contamination.letters(t.encode()) for t in items], 1)
+    assert sum(len(x.ids) for x in indexes) == len(items)
+    for case in range(150):
+        chars = list(rng.choice(items))
+        for _ in range(rng.randrange(len(chars) // 8 + 1)):
+            chars[rng.randrange(len(chars))] = rng.choice(["", "q", "é"])
+        text = " ".join((prose(rng.randrange(4), case) + " " + "".join(chars) + " " + prose(rng.randrange(4), case + 1)).split())
+        found = {x.ids[i] for x in indexes for i, *_ in x.search(contamination.letters(text.encode()))}
+        assert found == {t for t in items if least_edits(t, text) <= contamination.edits_allowed(len(t))}
+
+
 @pytest.mark.parametrize("turns", [1, 4])
 def test_table(spark, documents, monkeypatch, turns):
     """With little room for passages they are searched in several turns."""
