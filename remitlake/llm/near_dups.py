@@ -28,7 +28,8 @@ SLOTS, ROWS = 128, 4  # 32 bands of 4: a pair at 0.75 is missed with a chance of
 PIECE = 1 << 14  # shingles whose ranks are drawn together
 _TOP, _TOP24, _LOW = np.uint64(40), np.uint64(24), np.uint64(0xFFFFFFFF)
 FEW = 32  # members of a bucket up to which its pairs are listed
-BLOCK = 1024  # members of a larger bucket that are compared in one task
+BLOCK = 1024  # members of a larger bucket in one block; a task compares two blocks
+BLOCK_ITEMS = 1 << 22  # shingles of a block, so that long texts fit in memory as well
 
 
 def signature(elements: np.ndarray, slots: int = SLOTS) -> np.ndarray:
@@ -183,7 +184,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = spark.read.parquet(f"{folder}/texts")
     members = (sketches.join(texts, F.col("row") == F.col("node"), "left_semi")
                .select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket")))
-    shared = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("last"), F.count("*").alias("size"))
+    shared = members.groupBy("bucket").agg(F.min(F.struct("node", "n")).alias("head"), F.max("node").alias("last"), F.count("*").alias("size"),
+                                             F.sum("n").alias("shingles"))
     members.join(shared.where("head.node < last").drop("last"), "bucket").write.parquet(f"{folder}/buckets")
     buckets = spark.read.parquet(f"{folder}/buckets")
 
@@ -209,7 +211,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     confirmed(to_head.select(F.col("node").alias("a"), F.col("head.node").alias("b"))).write.parquet(f"{folder}/links/part=1")
     joined = components(spark.read.parquet(f"{folder}/links/part=1"), f"{folder}/first")
 
-    known = buckets.join(joined, "node", "left").select("bucket", "size", "node", "n", F.coalesce("root", "node").alias("root"))
+    known = buckets.join(joined, "node", "left").select("bucket", "size", "shingles", "node", "n", F.coalesce("root", "node").alias("root"))
     apart = known.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
     known.join(apart, "bucket").write.parquet(f"{folder}/apart")
     rest = spark.read.parquet(f"{folder}/apart")
@@ -217,7 +219,7 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     one, two = (few.select("bucket", *[F.col(c).alias(c + x) for c in ("node", "n", "root")]) for x in "12")
     confirmed(one.join(two, "bucket").where((F.col("node1") < F.col("node2")) & (F.col("root1") != F.col("root2")) & alike(F.col("n1"), F.col("n2")))
               .select(F.col("node1").alias("a"), F.col("node2").alias("b"))).write.parquet(f"{folder}/links/part=2")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.ceil(F.col("shingles") / BLOCK_ITEMS)).cast("int")
     many = (rest.where(F.col("size") > FEW).withColumn("mine", F.pmod(F.xxhash64("node"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .select("node", "root", "bucket", F.least("mine", "other").alias("i"), F.greatest("mine", "other").alias("j")))

@@ -44,8 +44,9 @@ def test_equals_all_pairs(documents):
     check(documents, rows)
 
 
-def test_large_buckets_are_compared_in_blocks(documents, monkeypatch):
-    monkeypatch.setattr(near_dups, "BLOCK", 8)
+@pytest.mark.parametrize("name, most", [("BLOCK", 8), ("BLOCK_ITEMS", 1000)])
+def test_large_buckets_are_compared_in_blocks(documents, monkeypatch, name, most):
+    monkeypatch.setattr(near_dups, name, most)
     monkeypatch.setattr(near_dups, "FEW", 3)
     base = prose(150, 2)
     check(documents, [(i, edited(base, 18 + i % 40, i)) for i in range(90)])
