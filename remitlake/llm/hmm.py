@@ -32,7 +32,8 @@ OWN = 4096  # words with a class of their own
 SHARED = 512  # classes of the other words
 CLASSES = OWN + SHARED + 1  # the last is the end of a text
 END = CLASSES - 1
-SEGMENT = 512  # words of a training sequence; scoring runs over whole texts
+SEGMENT = 512  # words counted in one piece of a training text; scoring runs over whole texts
+AROUND = 32  # words before and after a piece that are read with it, as its states depend on them
 UNIT = 1 << 20  # expected counts are added as whole numbers of 1 / UNIT, in any order
 
 
@@ -81,9 +82,23 @@ def forward(model: Model, flat: np.ndarray, starts: np.ndarray, lengths: np.ndar
     return result
 
 
-def expected_counts(model: Model, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple:
-    """Expected starts, moves and emissions of one batch of sequences."""
+def pieces(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sequences cut into pieces with the words around them: starts, lengths, and from where to where each
+    piece's own words go. A text's states forget what was long ago, so counts over the pieces are those of the texts."""
+    cuts = -(-lengths // SEGMENT)
+    first = (np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * SEGMENT
+    whole = np.repeat(lengths, cuts)
+    last = np.minimum(first + SEGMENT, whole)
+    low, high = np.maximum(first - AROUND, 0), np.minimum(last + AROUND, whole)
+    return np.repeat(starts, cuts) + low, high - low, first - low, last - low
+
+
+def expected_counts(model: Model, flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
+                    first: np.ndarray | None = None, last: np.ndarray | None = None) -> tuple:
+    """Expected starts, moves and emissions of one batch of sequences, at their places from `first` to `last`."""
     rows = _Ragged(flat, starts, lengths)
+    first = (np.zeros_like(lengths) if first is None else first)[rows.order]
+    last = (lengths if last is None else last)[rows.order]
     k = len(model.start)
     model = Model(*(x.astype(np.float32) for x in (model.start, model.move, model.emit)))
     ahead, emitted, scales = [], [], []
@@ -99,11 +114,12 @@ def expected_counts(model: Model, flat: np.ndarray, starts: np.ndarray, lengths:
         alive = rows.alive[t]
         now = np.ones((alive, k), np.float32)
         now[: len(back)] = back
+        own = ((first[:alive] <= t) & (t < last[:alive])).astype(np.float32)[:, None]
         seen.append(rows.at(t))
-        share.append(ahead[t] * now)
+        share.append(ahead[t] * now * own)
         weighted = emitted[t] * now / scales[t]
         if t:
-            move += ahead[t - 1][:alive].T @ weighted
+            move += ahead[t - 1][:alive].T @ (weighted * own)
             back = weighted @ model.move.T
     if seen:
         start = share[-1].sum(0)
@@ -126,13 +142,10 @@ def train(encoded: DataFrame, class_counts: np.ndarray, states: int = 8, passes:
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(states * (1 + states + CLASSES))
             for batch in batches:
-                flat, starts, lengths = _sequences(batch["codes"])
-                cuts = -(-lengths // SEGMENT)
-                nth = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-                starts = np.repeat(starts, cuts) + nth * SEGMENT
-                lengths = np.minimum(np.repeat(lengths, cuts) - nth * SEGMENT, SEGMENT)
-                for i in range(0, len(starts), 1024):
-                    found = expected_counts(model, flat, starts[i: i + 1024], lengths[i: i + 1024])
+                flat, *texts = _sequences(batch["codes"])
+                cut = pieces(*texts)
+                for i in range(0, len(cut[0]), 1024):
+                    found = expected_counts(model, flat, *(x[i: i + 1024] for x in cut))
                     sums += np.concatenate([x.ravel() for x in found])
             cells = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(cells.astype(np.int32)), pa.array(np.rint(sums[cells] * UNIT).astype(np.int64))],

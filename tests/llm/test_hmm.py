@@ -39,6 +39,17 @@ def test_training_raises_the_likelihood():
     assert before > 0.6 * 400 * math.log10(1 / 6)
 
 
+def test_counts_over_pieces_are_those_of_whole_texts():
+    rng = np.random.default_rng(4)
+    lengths = np.array([3000, 1, 512, 513, 40, 1999])
+    flat, starts = rng.integers(0, 30, lengths.sum()), np.cumsum(lengths) - lengths
+    model = hmm.Model.initial(rng.dirichlet([1] * 30), 4, 1)
+    cut = hmm.pieces(starts, lengths)
+    assert len(cut[0]) == 6 + 1 + 1 + 2 + 1 + 4 and cut[1].max() == hmm.SEGMENT + 2 * hmm.AROUND
+    for whole, parts in zip(hmm.expected_counts(model, flat, starts, lengths), hmm.expected_counts(model, flat, *cut)):
+        assert parts == pytest.approx(whole, rel=1e-3, abs=1e-2)
+
+
 @pytest.mark.parametrize("lexicon", [hmm.LEXICON, 5])
 def test_base_score_and_counts(documents, monkeypatch, lexicon):
     """A lexicon of five words sends nearly all words through the join instead."""
