@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlake.config import work_dir
 from remitlake.llm import (bpe, contamination, credentials, hmm, html_text, language, licenses, mixing, near_dups,
                            ranked, topk, toxicity, whitening)
 from remitlake.sources.tables import read_table
@@ -48,7 +49,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of all sources by weight takes."""
-    documents = read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count().alias("size"))
+    sizes = f"{work_dir(spark, 'mix')}/sizes"
+    read_table(spark, folder, "documents").select("doc_id", "source", mixing.word_count().alias("size")).write.parquet(sizes)
+    documents = spark.read.parquet(sizes)  # so the texts are read and counted once
     return (mixing.mix_sources(documents, F.col("size"))
             .select("doc.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"))
 
