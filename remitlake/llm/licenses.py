@@ -5,7 +5,8 @@ one space between, and every rule whose keyword occurs is applied. A rule names
 three forms, from the most to the least telling: a machine-readable identifier, a grant, and the bare
 name. A detection inside a longer one of the same or a more telling form is suppressed, so "general
 public license" inside "gnu lesser general public license version 3" isn't reported. Notices that don't
-name their license are known by their characteristic sentences, which weigh as much as a grant.
+name their license are known by their characteristic sentences, which weigh as much as a grant, as does the
+address of a license's text.
 """
 
 from __future__ import annotations
@@ -60,6 +61,64 @@ LICENSES = [
     ("creative commons", "cc-by-nd", "creative commons attribution no ?deriv(?:ative)?s(?: [1-4] [05])?", "cc by nd", [""]),
     ("creative commons", "cc-by-nc-sa", "creative commons attribution non ?commercial share ?alike(?: [1-4] [05])?", "cc by nc sa", [""]),
     ("creative commons", "cc-by-nc-nd", "creative commons attribution non ?commercial no ?deriv(?:ative)?s(?: [1-4] [05])?", "cc by nc nd", [""]),
+    ("bsd licen", "bsd-2-clause", "(?:simplified|free) bsd licen[cs]e", "bsd 2 clause freebsd", [""]),
+    ("bsd licen", "bsd-3-clause", "(?:new|modified|revised) bsd licen[cs]e", "bsd 3 clause", [""]),
+    ("bsd licen", "bsd-4-clause", "(?:original|old) bsd licen[cs]e", "bsd 4 clause uc", [""]),
+    ("x11 licen", "x11", "x11 licen[cs]e", "x11", [""]),
+    ("expat licen", "mit", "expat licen[cs]e", "mit", [""]),
+    ("w3c software", "w3c", "w3c software (?:notice and |and document )?licen[cs]e", "w3c", [""]),
+    ("openssl licen", "openssl", "openssl licen[cs]e", "openssl", [""]),
+    ("php licen", "php-3", "php licen[cs]e(?: version)?(?: 3 01?)?", "php 3 01?", [""]),
+    ("zope public", "zpl-{v}", "zope public licen[cs]e(?: zpl)?(?: version)? v?{v}", "zpl {v}", ["2 0", "2 1"]),
+    ("sleepycat", "sleepycat", "sleepycat(?: software)?(?: public)? licen[cs]e", "sleepycat", [""]),
+    ("postgresql licen", "postgresql", "postgresql licen[cs]e", "postgresql", [""]),
+    ("ruby licen", "ruby", "ruby licen[cs]e", "ruby", [""]),
+    ("vim licen", "vim", "vim licen[cs]e", "vim", [""]),
+    ("curl licen", "curl", "curl licen[cs]e", "curl", [""]),
+    ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)? licen[cs]e", "ncsa", [""]),
+    ("blue oak", "blueoak-1", "blue oak model licen[cs]e(?: 1 0 0)?", "blueoak 1 0 0", [""]),
+    ("mulan", "mulan-psl-{v}", "mulan (?:psl|permissive software licen[cs]e)(?: version)? v?{v}", "mulanpsl {v} 0", ["1", "2"]),
+    ("business source", "busl-1-1", "business source licen[cs]e(?: version)?(?: 1 1)?", "busl 1 1", [""]),
+    ("server side public", "sspl-1", "server side public licen[cs]e(?: version)?(?: v?1)?", "sspl 1 0", [""]),
+    ("elastic licen", "elastic-2", "elastic licen[cs]e(?: version)?(?: v?2 0)?", "elastic 2 0", [""]),
+    ("common public licen", "cpl-1", "common public licen[cs]e(?: version)?(?: v?1 0)?", "cpl 1 0", [""]),
+    ("common public attribution", "cpal-1", "common public attribution licen[cs]e(?: version)?(?: 1 0)?", "cpal 1 0", [""]),
+    ("ibm public", "ipl-1", "ibm public licen[cs]e(?: version)?(?: 1 0)?", "ipl 1 0", [""]),
+    ("sun public", "spl-1", "sun public licen[cs]e(?: version)?(?: 1 0)?", "spl 1 0", [""]),
+    ("netscape public", "npl-{v}", "netscape public licen[cs]e(?: version)? v?{v}", "npl {v}", ["1 0", "1 1"]),
+    ("apple public", "apsl-{v}", "apple public source licen[cs]e(?: version)? v?{v}", "apsl {v}", ["1 2", "2 0"]),
+    ("q public", "qpl-1", "q public licen[cs]e(?: version)?(?: 1 0)?", "qpl 1 0", [""]),
+    ("reciprocal public", "rpl-1-5", "reciprocal public licen[cs]e(?: version)?(?: 1 5)?", "rpl 1 5", [""]),
+    ("educational community", "ecl-2", "educational community licen[cs]e(?: version)?(?: 2 0)?", "ecl 2 0", [""]),
+    ("cecill", "cecill-{v}", "cecill {v} licen[cs]e", "cecill {v}(?: 0)?", ["b", "c", "2 1"]),
+    ("open government", "ogl-{v}", "open government licen[cs]e(?: version)? v?{v}(?: 0)?", "ogl uk {v} 0", ["1", "2", "3"]),
+    ("open data commons", "odc-by-1", "open data commons attribution licen[cs]e", "odc by 1 0", [""]),
+    ("dedication and licen", "pddl-1", "public domain dedication and licen[cs]e", "pddl 1 0", [""]),
+    ("free art", "lal-1-3", "free art licen[cs]e(?: 1 3)?", "lal 1 3", [""]),
+    ("latex project", "lppl-1-3", "latex project public licen[cs]e(?: version)?(?: 1 3[ac]?)?", "lppl 1 3[ac]", [""]),
+    ("solderpad", "shl-{v}", "solderpad hardware licen[cs]e(?: version)? v?{v}", "shl {v}", ["0 5", "0 51", "2 1"]),
+    ("cern open", "cern-ohl", "cern open hardware licen[cs]e", "cern ohl [psw] 2 0", [""]),
+    ("freetype", "ftl", "freetype(?: project)? licen[cs]e", "ftl", [""]),
+    ("libpng licen", "libpng-2", "libpng licen[cs]e(?: version)?(?: 2)?", "libpng 2 0", [""]),
+    ("imagemagick", "imagemagick", "imagemagick licen[cs]e", "imagemagick", [""]),
+    ("info zip", "info-zip", "info zip licen[cs]e", "info zip", [""]),
+    ("sgi free", "sgi-b-2", "sgi free software licen[cs]e b(?: version)?(?: 2 0)?", "sgi b 2 0", [""]),
+    ("universal permissive", "upl-1", "universal permissive licen[cs]e(?: upl)?(?: version)?(?: v?1 0)?", "upl 1 0", [""]),
+    ("polyform", "polyform-{v}", "polyform {v} licen[cs]e(?: 1 0 0)?", "polyform {v} 1 0 0", ["noncommercial", "small business", "strict", "shield", "perimeter"]),
+    ("parity public", "parity-7", "parity public licen[cs]e(?: 7 0 0)?", "parity 7 0 0", [""]),
+    ("hippocratic", "hippocratic-2-1", "hippocratic licen[cs]e(?: version)?(?: 2 1)?", "hippocratic 2 1", [""]),
+    ("json licen", "json", "json licen[cs]e", "json", [""]),
+    ("openldap", "oldap-2-8", "openldap public licen[cs]e(?: version)?(?: 2 8)?", "oldap 2 8", [""]),
+    ("rail", "openrail", "open ?rail(?: m)? licen[cs]e", "openrail", [""]),
+    ("community licen", "llama-{v}", "llama {v} community licen[cs]e", "llama{v}", ["2", "3", "3 1", "3 2", "3 3"]),
+    ("community data", "cdla-{v}", "community data licen[cs]e agreement {v}", "cdla {v} [12] 0", ["permissive", "sharing"]),
+    ("nasa open", "nasa-1-3", "nasa open source (?:licen[cs]e )?agreement(?: version)?(?: 1 3)?", "nasa 1 3", [""]),
+    ("nethack", "ngpl", "nethack general public licen[cs]e", "ngpl", [""]),
+    ("non profit open", "nposl-3", "non profit open software licen[cs]e(?: version)?(?: 3 0)?", "nposl 3 0", [""]),
+    ("attribution assurance", "aal", "attribution assurance licen[cs]e", "aal", [""]),
+    ("wxwindows", "wxwindows", "wxwindows library licen[cs]e(?: version)?(?: 3 1)?", "wxwindows", [""]),
+    ("erlang public", "erlpl-1-1", "erlang public licen[cs]e(?: version)?(?: 1 1)?", "erlpl 1 1", [""]),
+    ("open publication", "opubl-1", "open publication licen[cs]e(?: v?1 0)?", "opubl 1 0", [""]),
 ]
 
 BSD = "redistribution and use in source and binary forms"
@@ -67,6 +126,7 @@ MIT = "permission is hereby granted free of charge"
 COPY = f"{MIT} to any person (?:or organi[sz]ation )?obtaining a copy of"
 ISC = "permission to use copy modify(?: and)?(?: or)?(?: distribute)?(?: and sell)?"
 ENDORSE = "(?:.{0,700}? to endorse or promote products)?"
+FSF = "as published by the free software foundation (?:either )?version"
 # Keyword, label, and sentences of the license's own text. Of rules that end at the same place the first one
 # counts, and a longer match hides those inside it, so variants with more clauses come before plain ones.
 NOTICES = [
@@ -96,9 +156,51 @@ NOTICES = [
     ("take away your freedom", "gpl-2", "designed to take away your freedom to share and change it by contrast the gnu general public license"),
     ("take away your freedom", "lgpl-2-1", "designed to take away your freedom to share and change it by contrast the gnu general public licenses"),
     ("retain this notice you", "beerware", "as long as you retain this notice you can do whatever you want with this stuff"),
+    ("published by the free", "gpl-2", f"gnu general public license {FSF} 2"),
+    ("published by the free", "gpl-3", f"gnu general public license {FSF} 3"),
+    ("published by the free", "lgpl-2", f"gnu library general public license {FSF} 2"),
+    ("published by the free", "lgpl-2-1", f"gnu lesser general public license {FSF} 2 1"),
+    ("published by the free", "lgpl-3", f"gnu lesser general public license {FSF} 3"),
+    ("published by the free", "agpl-3", f"gnu affero general public license {FSF} 3"),
+    ("foundation gives unlimited", "fsfullr", "the free software foundation gives unlimited permission to copy and or distribute it"),
+    ("permitted in any medium", "fsfap", "copying and distribution of this file with or without modification are permitted in any medium without royalty"),
+    ("make a manual textbook", "gfdl", "the purpose of this license is to make a manual textbook or other functional and useful document free in the sense of freedom"),
+    ("semblance of artistic", "artistic-1-0", "such that the copyright holder maintains some semblance of artistic control over the development of the package"),
+    ("given free software package", "artistic-2-0", "this license establishes the terms under which a given free software package may be copied modified distributed and or redistributed"),
+    ("by the openssl project", "openssl", "this product includes software developed by the openssl project"),
+    ("includes php software", "php-3", "this product includes php software freely available from"),
+    ("otherwise infringe that", "blueoak-1", "each contributor licenses you to do everything with this software that would otherwise infringe that contributor s copyright in it"),
+    ("non production use", "busl-1-1", "the right to copy modify create derivative works redistribute and make non production use of the licensed work"),
+    ("hosted or managed service", "elastic-2", "you may not provide the software to third parties as a hosted or managed service"),
+    ("the right to sell the", "commons-clause", "the license does not grant to you the right to sell the software"),
+    ("psf hereby grants", "psf-2", "psf hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("independent jpeg group", "ijg", "this software is based in part on the work of the independent jpeg group"),
+    ("related or neighboring", "cc0-1", "has waived all copyright and related or neighboring rights"),
+    ("unmodified copies of vim", "vim", "there are no restrictions on distributing unmodified copies of vim"),
+    ("any party s patent", "bsd-clear", "no express or implied licenses to any party s patent rights are granted by this license"),
+    ("forgiveness for yourself", "blessing", "may you do good and not evil may you find forgiveness for yourself and forgive others"),
+    ("alter it and redistribute", "zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
+    ("promote the sale use", "x11", "shall not be used in advertising or otherwise to promote the sale use or other dealings in this software"),
     ("associated a work with", "cc0-1", "the person who associated a work with this deed has dedicated the work to the public domain"),
 ]
 
+# Keyword, label, and address of the license's text, which counts like a grant.
+ADDRESSES = [
+    ("apache org licenses", "apache-{v}", "apache org licenses license {v}(?: 0)?", ["1 1", "2"]),
+    ("gnu org licenses", "gpl-{v}", "gnu org licenses (?:old licenses )?gpl {v}(?: 0)?", ["1", "2", "3"]),
+    ("gnu org licenses", "lgpl-{v}", "gnu org licenses (?:old licenses )?lgpl {v}(?: 0)?", ["2", "2 1", "3"]),
+    ("gnu org licenses", "agpl-3", "gnu org licenses agpl(?: 3 0)?", [""]),
+    ("gnu org licenses", "gfdl-{v}", "gnu org licenses (?:old licenses )?fdl {v}", ["1 1", "1 2", "1 3"]),
+    ("mozilla org mpl", "mpl-{v}", "mozilla org mpl {v}", ["1 1", "2 0"]),
+    ("eclipse org legal", "epl-{v} 0", "eclipse org legal epl (?:v{v}0|{v} 0)", ["1", "2"]),
+    ("boost org license", "boost-1", "boost org license 1 0", [""]),
+    ("opensource org license", "{v}", "opensource org licenses? {v}", ["mit", "isc", "zlib", "bsd 2 clause", "bsd 3 clause", "apache 2"]),
+    ("creativecommons org licenses", "cc-{v}", "creativecommons org licenses {v} [1-4] [05]", ["by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd"]),
+    ("creativecommons org publicdomain", "cc0-1", "creativecommons org publicdomain zero 1 0", [""]),
+    ("scripts sil org", "ofl-1", "scripts sil org ofl", [""]),
+    ("unlicense org", "unlicense", "unlicense org", [""]),
+]
+
 # Forms in order of weight: how the license is written, and the confidence in such a detection.
 FORMS = [
     ("spdx licen[cs]e identifier {short}", 1.0),
@@ -106,7 +208,11 @@ FORMS = [
      "(?:the )?(?:terms of )?(?:the )?{name}", 0.9),
     ("{name}", 0.6),
 ]
-KEYWORDS = sorted({x[0] for x in LICENSES + NOTICES} | {"spdx"})
+KEYWORDS = sorted({x[0] for x in LICENSES + NOTICES + ADDRESSES} | {"spdx"})
+# Every signature holds one of these, so texts without any are passed over before they are reduced to words.
+STEMS = ["licen", "spdx", "gpl", "cc[^0-9a-z]+by", "cc0", "bsd", "apache", "mozilla[^0-9a-z]+org", "eclipse[^0-9a-z]+org", "creative[^0-9a-z]*commons",
+         "sil[^0-9a-z]+org", "permission", "permitted", "redistribut", "software", "copies[^0-9a-z]+of", "nasa[^0-9a-z]+open", "mulan[^0-9a-z]+psl",
+         "semblance", "neighboring", "retain[^0-9a-z]+this", "forgiveness", "associated[^0-9a-z]+a", "take[^0-9a-z]+away", "non[^0-9a-z]+production"]
 
 
 def rules(spark: SparkSession) -> DataFrame:
@@ -118,7 +224,9 @@ def rules(spark: SparkSession) -> DataFrame:
                 pattern = shape.replace("{name}", name).replace("{short}", short).replace("{v}", version)
                 made.append((len(made), "spdx" if form == 0 else keyword, label.replace("{v}", version.replace(" ", "-")), form, trust,
                              f" (?:{pattern})(?= )"))
-    for keyword, label, pattern in NOTICES:
+    addresses = [(keyword, label.replace("{v}", v).replace(" ", "-"), address.replace("{v}", v))
+                 for keyword, label, address, versions in ADDRESSES for v in versions]
+    for keyword, label, pattern in NOTICES + addresses:
         made.append((len(made), keyword, label, 1, FORMS[1][1], f" (?:{pattern})(?= )"))
     return spark.createDataFrame(made, "rule int, keyword string, label string, form int, trust double, pattern string")
 
@@ -132,7 +240,7 @@ def detect(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     are kept apart, and other input columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    gate = "(?i)" + "|".join(k.replace(" ", "[^0-9a-z]+") for k in KEYWORDS)
+    gate = "(?i)" + "|".join(STEMS)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     reduced = F.regexp_replace(F.translate(text, upper, upper.lower()), BETWEEN, " ")
     words = df.select(

@@ -51,5 +51,24 @@ def test_phrases_equal_a_word_by_word_search(spark, documents, data_root):
             len(words), len(places), min(at, default=None), max(at, default=None), sorted({x for _, x in places})), text[:200]
 
 
+def example(pattern):
+    """A text that a rule's pattern matches: without its optional parts, and with the first of its alternatives."""
+    pattern = re.sub(r"\.\{0,\d+\}\? ?", "", pattern)
+    while re.search(r"\(\?:[^()]*\)", pattern):
+        pattern = re.sub(r"\(\?:([^()|]*)[^()]*\)(\?)?", lambda m: "" if m[2] else m[1], pattern)
+    return re.sub(r"\[(.)[^]]*\]", r"\1", re.sub(r".\?", "", pattern))
+
+
+def test_every_rule_finds_its_own_example(spark, documents):
+    """A longer or more telling rule may hide it, but must then give a label itself."""
+    rules = licenses.rules(spark).collect()
+    texts = [example(r["pattern"].removeprefix(" ").removesuffix("(?= )")) for r in rules]
+    assert all(re.search(r["pattern"], f" {t} ") and (r["keyword"] in t) for r, t in zip(rules, texts)), [
+        (r["pattern"], t) for r, t in zip(rules, texts) if not re.search(r["pattern"], f" {t} ") or r["keyword"] not in t]
+    got = {r["doc_id"]: {d["label"] for d in r["detections"]} for r in licenses.detect(documents([(i, t, None, None) for i, t in enumerate(texts)])).collect()}
+    other = [(r["label"], texts[i], got[i]) for i, r in enumerate(rules) if r["label"] not in got[i]]
+    assert all(found for *_, found in other) and len(other) < len(rules) / 20, other
+
+
 def test_empty_table(documents):
     assert licenses.detect(documents([])).count() == 0
