@@ -2,20 +2,20 @@
 
 A row belongs to the 5-minute window of its event_time (aligned to midnight UTC) and is late when it
 arrives after that window's end plus `allowed_lateness`; late rows are ignored. Per transaction the
-non-late copy with the latest arrival counts, in its own window.
+non-late copy with the latest arrival counts, in its own window. A copy that arrives when the window in
+which its transaction counts is already final is ignored too.
 
-The watermark follows arrival_time, the order in which the feed is read. State holds one small row per
-transaction of a window that is still open. Once the watermark passes a window's end plus the lateness
-bound, the state of all its transactions times out in the same micro-batch, which counts and emits the
-window. A transaction whose correction moves it to another window leaves the first one only while that
-one is open.
+The watermark follows arrival_time, the order in which the feed is read. Spark's streaming state holds the
+few copies of every transaction, so that a copy of any age finds the earlier ones. Transactions of windows that
+are still open are also kept as a table. Each micro-batch brings this table up to date, counts and emits the
+windows that the watermark has passed, and keeps the rest for the next one.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlake.config import prepare
@@ -30,31 +30,20 @@ WINDOWS_SCHEMA = schema("window_start timestamp, window_end timestamp, transacti
 END_OF_INPUT = datetime(9000, 1, 1, tzinfo=timezone.utc)
 
 
-def on_time(rows: DataFrame, lateness: timedelta) -> DataFrame:
-    """Rows that arrived in time, with their window and arrival in microseconds."""
+def transaction_copies(rows: DataFrame, lateness: timedelta) -> DataFrame:
+    """Per transaction the latest arrival of all its copies, and those that arrived in time, in that order."""
+    arrival = F.unix_micros("arrival_time")
     start = (F.floor(F.unix_micros("event_time") / WINDOW_MICROS) * WINDOW_MICROS).cast("long")
     due = start + WINDOW_MICROS + lateness // timedelta(microseconds=1)
-    return (rows.where((F.unix_micros("arrival_time") <= due) & (F.col("arrival_time") < ts_lit(END_OF_INPUT)))
-            .select("transaction_id", "arrival_time", F.unix_micros("arrival_time").alias("arrival"),
-                    start.alias("window"), due.alias("due"), is_alert("fraud_score").alias("alert")))
+    copy = F.struct(arrival.alias("arrival"), start.alias("window"), due.alias("due"), is_alert("fraud_score").alias("alert"))
+    on_time = (arrival <= due) & (F.col("arrival_time") < ts_lit(END_OF_INPUT))
+    return (rows.groupBy("transaction_id")
+            .agg(F.max(arrival).alias("read"), F.sort_array(F.collect_set(F.when(on_time, copy))).alias("copies")))
 
 
-def _latest_copy():
-    def latest(key, batches, state):
-        import pandas as pd
-
-        if state.hasTimedOut:
-            _, window, _, alert = state.get
-            state.remove()
-            yield pd.DataFrame({"window": [window], "alert": [alert]})
-            return
-        copies = [tuple(state.get)] if state.exists else []
-        for rows in batches:
-            copies += zip(rows["arrival"].tolist(), rows["window"].tolist(), rows["due"].tolist(), rows["alert"].tolist())
-        best = max(copies)
-        state.update(best)
-        state.setTimeoutTimestamp(max(best[2] // 1000, state.getCurrentWatermarkMs()) + 1)
-    return latest
+def counted_copy(copies: Column) -> Column:
+    """The copy that counts: each replaces the one before, unless that one's window was final by then."""
+    return F.aggregate(copies, F.get(copies, F.lit(0)), lambda counted, copy: F.when(copy["arrival"] > counted["due"], counted).otherwise(copy))
 
 
 def window_counts(transactions: DataFrame) -> DataFrame:
@@ -66,6 +55,30 @@ def window_counts(transactions: DataFrame) -> DataFrame:
                     "transactions", "alerts", (F.col("alerts") / F.col("transactions")).alias("fraud_rate")))
 
 
+def emit_windows(changed: DataFrame, batch_id: int, out: str, disorder: int) -> None:
+    """Emit the windows that are final after a micro-batch, and keep the transactions of the others.
+
+    What is kept is written beside what the batch before kept, so a repeated batch starts from the same.
+    """
+    spark = changed.sparkSession
+    before, after = (f"{out}/open_windows/{n % 2}" for n in (batch_id - 1, batch_id))
+    changed = changed.select("transaction_id", "read", counted_copy(F.col("copies")).alias("copy"), F.lit(batch_id).alias("batch")).persist()
+    watermark = (changed.agg(F.max("read")).first()[0] or 0) - disorder
+    latest, passed = changed.select("transaction_id", "copy", "batch"), 0
+    if batch_id:
+        passed = spark.read.parquet(f"{before}/watermark").first()[0]
+        latest = latest.union(spark.read.schema(latest.schema).parquet(f"{before}/transactions"))
+    watermark = max(watermark, passed)
+    latest = (latest.groupBy("transaction_id").agg(F.max_by("copy", "batch").alias("copy"), F.max("batch").cast("int").alias("batch"))
+              .where(F.col("copy.due") >= passed).persist())
+    final = F.col("copy.due") < watermark
+    window_counts(latest.where(final).select("copy.*")).write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch_id}")
+    latest.where(~final).write.mode("overwrite").parquet(f"{after}/transactions")
+    spark.range(1).select(F.lit(watermark).cast("long").alias("watermark")).write.mode("overwrite").parquet(f"{after}/watermark")
+    latest.unpersist()
+    changed.unpersist()
+
+
 def start_fraud_rate_stream(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
                             allowed_lateness: timedelta = timedelta(hours=1),
                             file_name: str = "*.parquet", trigger: str | None = "1 minute",
@@ -76,12 +89,9 @@ def start_fraud_rate_stream(spark: SparkSession, source_dir: str, out: str, chec
     if not path_exists(spark, ends):
         spark.createDataFrame([], FEED_SCHEMA).write.parquet(ends)
     rows = read_table_stream(spark, source_dir, file_name, FEED_SCHEMA).union(spark.readStream.schema(FEED_SCHEMA).parquet(ends))
-    finished = (on_time(rows.withWatermark("arrival_time", arrival_disorder), allowed_lateness)
-                .groupBy("transaction_id")
-                .applyInPandasWithState(_latest_copy(), "window long, alert boolean",
-                                        "arrival long, window long, due long, alert boolean", "append", "EventTimeTimeout"))
-    writer = finished.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch: window_counts(df).write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch}"))
+    disorder = spark.sql(f"SELECT unix_micros(timestamp '1970-01-01 00:00:00' + INTERVAL {arrival_disorder})").first()[0]
+    writer = (transaction_copies(rows, allowed_lateness).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch: emit_windows(df, batch, out, disorder)))
     return run(writer, trigger)
 
 

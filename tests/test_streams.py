@@ -3,6 +3,7 @@
 import os
 import shutil
 import tempfile
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,6 +90,26 @@ def test_fraud_rate_windows_survive_stops(spark, sf01, tmp_path):
     assert bag(read_windows(spark, out).collect()) == bag(streams.stream_fraud_rate(spark, sf01).collect())
 
 
+def test_corrections_leave_final_windows_alone(spark, tmp_path):
+    """Made-up copies: (transaction, event time, arrival, score); a window is final an hour after its end."""
+    from remitlake.sources.feeds import FEED_SCHEMA
+    from remitlake.streaming.fraud_rate_stream import end_input, read_windows, start_fraud_rate_stream
+    copies = [("moved", (10, 0), (10, 1), 0.9), ("late", (8, 0), (10, 2), 0.9), ("moved", (10, 7), (10, 30), 0.1), ("stays", (10, 6), (10, 40), 0.9),
+              ("stays", (12, 0), (12, 1), 0.1), ("new", (12, 2), (12, 3), None), ("moved", (15, 0), (15, 1), 0.9), ("new", (12, 2), (15, 2), 0.9)]
+    at = lambda time: datetime(2024, 6, 1, *time, tzinfo=timezone.utc)
+    rows = [tuple({"transaction_id": name, "event_time": at(event), "arrival_time": at(arrival), "fraud_score": score}.get(f.name) for f in FEED_SCHEMA)
+            for name, event, arrival, score in copies]
+    for size in (len(rows), 3):
+        source, out = f"{tmp_path}/feed{size}", f"{tmp_path}/out{size}"
+        for start in range(0, len(rows), size):
+            spark.createDataFrame(rows[start:start + size], FEED_SCHEMA).write.mode("append").parquet(source)
+            start_fraud_rate_stream(spark, source, out, f"{out}/checkpoint", trigger=None)
+        end_input(spark, out)
+        start_fraud_rate_stream(spark, source, out, f"{out}/checkpoint", trigger=None)
+        found = read_windows(spark, out).selectExpr("date_format(window_start, 'HH:mm')", "transactions", "alerts").collect()
+        assert sorted(map(tuple, found)) == [("10:05", 2, 1), ("12:00", 1, 0)]
+
+
 def test_late_rows_revise_alerts(spark, sf01, tmp_path):
     """Rows arrive in an order that has nothing to do with their times."""
     from remitlake.plans import streams
