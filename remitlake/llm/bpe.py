@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +26,14 @@ PIECE = 1 << 15
 # Parts of a text that no token crosses: a word of plain letters and digits before punctuation or white space,
 # or anything else up to the next white space; each with the single space or line break before it.
 WORD = re.compile(r"[ \n]?(?:[0-9A-Za-zÀ-ÖØ-öø-ÿ]+(?=[.,;:!?\s]|$)|\S+)")
-# The same for lower-case Latin-1 text, without the white space.
-BARE_WORD = re.compile(r"[0-9a-zß-öø-ÿ]+(?=[.,;:!?\t-\r \x85\xa0]|$)|[^\t-\r \x85\xa0]+")
-WIDE = re.compile(r"[^\x00-\xff]")
+# The same for a part of lower-case Latin-1 text between white space.
+BARE_WORD = re.compile(r"[0-9a-zß-öø-ÿ]+(?=[.,;:!?]|$)|.+", re.DOTALL)
+# Characters beyond Latin-1, and those that Arrow takes for white space but vocabularies don't.
+NOT_PLAIN = r"[^\x00-\x1b\x20-\x{ff}]"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
 WINDOW = 32
+GROUP = 32
+SLICE = 1024
 
 
 class Encoded(NamedTuple):
@@ -134,31 +138,63 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of a text whose tokens, one after the other, are those of the text."""
-        if self.folds and (text.isascii() or not WIDE.search(text)):
-            lower = text.lower()
-            if not any(token.lower() in lower for token in self.special):
-                return BARE_WORD.findall(lower)
-        words = WORD.findall(text)
-        return words if sum(map(len, words)) == len(text) else [text]
+    def _bare_words(self, words: list[str]) -> list[bytes]:
+        """Tokens of words without white space or a bar. They are encoded many at a time, which is faster, with bars between them."""
+        bar = self._whole(["|"])[0]
+        tokens = bar.join(self._whole([" | ".join(words[i:i + GROUP]) for i in range(0, len(words), GROUP)]))
+        bars = np.flatnonzero(np.frombuffer(tokens, "<u4") == np.frombuffer(bar, "<u4")[0]) * 4
+        if len(bar) != 4 or len(bars) + 1 != len(words):
+            return self._whole(words)
+        return [tokens[a:b] for a, b in zip([0, *(bars + 4).tolist()], [*bars.tolist(), len(tokens)])]
+
+    def _learn(self, words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
+        new = list(words.difference(self.known))
+        self.known.update(zip(new, encode(new)))
+        self.size += sum(map(len, new))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def _folded(self, texts: pa.Array) -> pa.Array:
+        """Tokens of lower-case Latin-1 texts, where case and white space don't matter."""
+        parts = pc.utf8_split_whitespace(texts)
+        each = parts.flatten().dictionary_encode()
+        found = each.dictionary.to_numpy(zero_copy_only=False).tolist()
+        split = {part: BARE_WORD.findall(part) for part in found if part not in self.known}
+        words = set().union(*split.values())
+        barred = {word for word in words if "|" in word}
+        self._learn(barred, self._whole)
+        self._learn(words - barred, self._bare_words)
+        for part, words in split.items():
+            if part not in self.known:
+                self.known[part] = b"".join([self.known[word] for word in words])
+                self.size += len(part)
+        tokens = pa.array([self.known[part] for part in found], pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, tokens.take(each.indices)), b"")
+
+    def _as_written(self, texts: list[str]) -> list[bytes]:
+        split = [words if sum(map(len, words)) == len(text) else [text] for text in texts for words in [WORD.findall(text)]]
+        self._learn(set().union(*split), self._whole)
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def encode_column(self, texts: pa.Array) -> pa.Array:
         if self.size > self.limit:
             self.known, self.size = {}, 0
-        split = [self._words(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        self.known.update(zip(new, self._whole(new)))
-        self.size += sum(map(len, new))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if not self.folds:
+            return pa.array(self._as_written(texts.to_pylist()), pa.binary())
+        lower, other = pc.utf8_lower(texts), pc.match_substring_regex(texts, NOT_PLAIN)
+        for token in self.special:
+            other = pc.or_(other, pc.match_substring(lower, token.lower()))
+        plain = pc.invert(other)
+        tokens = pc.replace_with_mask(pa.nulls(len(texts), pa.binary()), plain, self._folded(lower.filter(plain)))
+        return pc.replace_with_mask(tokens, other, pa.array(self._as_written(texts.filter(other).to_pylist()), pa.binary()))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return self.encode_column(pa.array(texts, pa.string())).to_pylist()
 
 
 def _encode_texts(vocabulary: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(_loaded(vocabulary))
-        for batch in sliced(batches):
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(encoder.encode(batch["text"].to_pylist()), pa.binary())],
-                                             ["row", "ids"])
+        for batch in sliced(batches, SLICE):
+            yield pa.RecordBatch.from_arrays([batch["row"], encoder.encode_column(batch["text"])], ["row", "ids"])
     return encode
 
 
@@ -217,13 +253,26 @@ def encode(df: DataFrame, text_col: str, vocabulary: str, keep: list[str], piece
     return short.union(long.select("row", "key").join(whole, "key").select("row", "ids")).select("row.*", "ids")
 
 
+def _token_names(tokenizer) -> pa.Array | None:
+    """Every token's text, if the vocabulary has no decoder: a text is then its tokens' texts, a space apart."""
+    names = pa.array([tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())], pa.string())
+    return None if tokenizer.decoder or names.null_count else names
+
+
 def _decode_ids(vocabulary: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _loaded(vocabulary)
+        names = _token_names(tokenizer)
         for batch in sliced(batches):
-            ids = [np.frombuffer(x or b"", "<u4").tolist() for x in batch["ids"].to_pylist()]
-            texts = tokenizer.decode_batch(ids, skip_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
+            packed = batch["ids"].fill_null(b"")
+            ids = np.frombuffer(b"".join(packed.to_pylist()), "<u4")
+            ends = np.cumsum([0, *pc.binary_length(packed).to_pylist()]) // 4
+            if names and ids.max(initial=0) < len(names):
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), names.take(pa.array(ids))), " ")
+            else:
+                each = [ids[a:b].tolist() for a, b in zip(ends, ends[1:])]
+                texts = pa.array(tokenizer.decode_batch(each, skip_special_tokens=False), pa.string())
+            yield pa.RecordBatch.from_arrays([batch["row"], texts], ["row", "text"])
     return decode
 
 

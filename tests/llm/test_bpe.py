@@ -66,3 +66,28 @@ def test_document_tokens_equal_the_tokenizer(spark, data_root, table):
         expected.append((r.doc_id, len(ids), sha256(np.array(ids, "<u4").tobytes()).hexdigest(),
                          sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()))
     assert sorted(map(tuple, jobs.document_tokens(spark, folder).collect())) == sorted(expected)
+
+
+class Counting:
+    """A tokenizer that counts the texts it encodes."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_new_words_are_encoded_many_at_a_time():
+    tokenizer = Counting(bpe._loaded(vocabulary("word_bpe_49k.json")))
+    words, chance = bpe.WordEncoder(tokenizer), random.Random(7)
+    texts = [" ".join("".join(chance.choices("abcdeé'-1", k=8)) + chance.choice(["", ",", "."]) for _ in range(100)) for _ in range(20)]
+    texts += ["a|b | c", "|", "||", ""]
+    tokenizer.texts = 0
+    found = words.encode(texts)
+    assert tokenizer.texts < 200
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
