@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import struct
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -97,7 +98,9 @@ def join_all(text: str, parts: list[Encoded], encode: Callable[[str, int, int],
     return parts[0]
 
 
+@lru_cache(maxsize=1)
 def _loaded(vocabulary: str):
+    """The tokenizer of a vocabulary. Building it takes longer than joining a long text, so each process keeps the last one."""
     import os
 
     from tokenizers import Tokenizer

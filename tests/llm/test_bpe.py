@@ -91,3 +91,24 @@ def test_new_words_are_encoded_many_at_a_time():
     found = words.encode(texts)
     assert tokenizer.texts < 200
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_long_texts_share_one_tokenizer(monkeypatch):
+    import pyarrow as pa
+    import tokenizers
+    loads = []
+
+    class Counted:
+        @staticmethod
+        def from_str(content):
+            loads.append(content)
+            return tokenizer_class.from_str(content)
+
+    tokenizer_class = tokenizers.Tokenizer
+    monkeypatch.setattr(tokenizers, "Tokenizer", Counted)
+    words = vocabulary("word_bpe_49k.json") + " "  # not loaded by another test
+    pieces = pa.RecordBatch.from_pydict({"key": ["a", "a", "b", "b"], "start": [0, 4, 0, 4], "text": ["two ", "words", "new ", "texts"]})
+    encoded = pa.Table.from_batches(bpe._encode_pieces(words)([pieces]))
+    found = [bpe._join_pieces(words)(encoded.slice(start, 2))["ids"][0].as_py() for start in (0, 2)]
+    assert found == bpe.WordEncoder(bpe._loaded(words)).encode(["two words", "new texts"])
+    assert len(loads) == 1
