@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +35,7 @@ NOT_PLAIN = r"[^\x00-\x1b\x20-\x{ff}]"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ"
 WINDOW = 32
 GROUP = 32
-SLICE = 1024
+WORD_BYTES = 200  # what a remembered word takes besides its characters
 
 
 class Encoded(NamedTuple):
@@ -123,11 +124,16 @@ def _packed(ids) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _taken(words: Collection[str]) -> int:
+    return sum(map(len, words)) + WORD_BYTES * len(words)
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words, as most occur again and again.
 
     Where the vocabulary ignores case and white space, a word counts as the same in upper and lower case and at
     any place. Texts that WORD doesn't cover, as they have two white space characters in a row, are encoded as a whole.
+    When the remembered words take more than `limit` bytes, only those met first stay, as the most frequent are among them.
     """
 
     def __init__(self, tokenizer, limit: int = 1 << 25):
@@ -139,7 +145,9 @@ class WordEncoder:
         self.folds = self._whole([space + c + space for space in spaces for c in UPPER]) == self._whole([*UPPER.lower()] * len(spaces))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
-        return [_packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Tokens of each text. The tokenizer's own results are many times larger, so only a few exist at once."""
+        return [_packed(e.ids) for i in range(0, len(texts), GROUP)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + GROUP], add_special_tokens=False)]
 
     def _bare_words(self, words: list[str]) -> list[bytes]:
         """Tokens of words without white space or a bar. They are encoded many at a time, which is faster, with bars between them."""
@@ -153,7 +161,7 @@ class WordEncoder:
     def _learn(self, words: set[str], encode: Callable[[list[str]], list[bytes]]) -> None:
         new = list(words.difference(self.known))
         self.known.update(zip(new, encode(new)))
-        self.size += sum(map(len, new))
+        self.size += _taken(new)
 
     def _folded(self, texts: pa.Array) -> pa.Array:
         """Tokens of lower-case Latin-1 texts, where case and white space don't matter."""
@@ -165,10 +173,9 @@ class WordEncoder:
         barred = {word for word in words if "|" in word}
         self._learn(barred, self._whole)
         self._learn(words - barred, self._bare_words)
-        for part, words in split.items():
-            if part not in self.known:
-                self.known[part] = b"".join([self.known[word] for word in words])
-                self.size += len(part)
+        joined = {part: b"".join([self.known[word] for word in words]) for part, words in split.items() if part not in self.known}
+        self.known.update(joined)
+        self.size += _taken(joined)
         tokens = pa.array([self.known[part] for part in found], pa.binary())
         return pc.binary_join(pa.ListArray.from_arrays(parts.offsets, tokens.take(each.indices)), b"")
 
@@ -179,7 +186,8 @@ class WordEncoder:
 
     def encode_column(self, texts: pa.Array) -> pa.Array:
         if self.size > self.limit:
-            self.known, self.size = {}, 0
+            self.known = dict(islice(self.known.items(), len(self.known) // 4))
+            self.size = _taken(self.known)
         if not self.folds:
             return pa.array(self._as_written(texts.to_pylist()), pa.binary())
         lower, other = pc.utf8_lower(texts), pc.match_substring_regex(texts, NOT_PLAIN)
@@ -196,7 +204,7 @@ class WordEncoder:
 def _encode_texts(vocabulary: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(_loaded(vocabulary))
-        for batch in sliced(batches, SLICE):
+        for batch in sliced(batches):
             yield pa.RecordBatch.from_arrays([batch["row"], encoder.encode_column(batch["text"])], ["row", "ids"])
     return encode
 

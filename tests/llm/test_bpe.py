@@ -1,10 +1,12 @@
 import os
 import random
+import sys
 from hashlib import sha256
 
 import numpy as np
 import pytest
 
+from remitlake.config import prepare
 from remitlake.llm import bpe, jobs
 from remitlake.sources.tables import read_table
 
@@ -93,6 +95,24 @@ def test_new_words_are_encoded_many_at_a_time():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_remembered_words_stay_within_the_limit():
+    limit, chance = 1 << 20, random.Random(8)
+    words = bpe.WordEncoder(bpe._loaded(vocabulary("word_bpe_49k.json")), limit)
+    for _ in range(30):
+        words.encode(["often " + " ".join("".join(chance.choices("abcdefgh", k=8)) for _ in range(1000))])
+        assert sys.getsizeof(words.known) + sum(sys.getsizeof(x) for item in words.known.items() for x in item) < 1.5 * limit
+    assert "often" in words.known
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield batch.from_pydict({"size": [batch.nbytes]})
+
+    texts = prepare(spark).range(0, 2000, 1, 1).selectExpr("repeat('abcd ', 4000) AS text")
+    assert max(r.size for r in texts.mapInArrow(sizes, "size long").collect()) < 10 << 20
+
+
 def test_long_texts_share_one_tokenizer(monkeypatch):
     import pyarrow as pa
     import tokenizers
